@@ -60,13 +60,26 @@ class SnapshotStore:
             return None
         return self.spark.read.parquet(self.path(seq, table))
 
-    def write(self, seq: int, tables: dict[str, DataFrame], meta: DataFrame | None = None) -> None:
-        """Write every table of snapshot ``seq``, then commit it.
+    def next_seq(self) -> int:
+        latest = self.latest()
+        return 0 if latest is None else latest + 1
+
+    def write_table(self, seq: int, name: str, df: DataFrame) -> str:
+        """Write one table of the (not yet committed) snapshot ``seq``.
 
-        Tables are written with mode overwrite, so an interrupted earlier
-        attempt at the same ``seq`` is replaced.
+        Mode overwrite replaces what an interrupted earlier attempt left.
         """
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self.path(seq, name))
+        path = self.path(seq, name)
+        df.write.mode("overwrite").parquet(path)
+        return path
+
+    def commit(self, seq: int, meta: DataFrame | None = None) -> None:
+        """Make snapshot ``seq`` visible; ``meta`` is an optional one-row table kept with it."""
         commit = meta if meta is not None else self.spark.range(1).selectExpr("id AS committed")
         commit.coalesce(1).write.mode("overwrite").parquet(self.path(seq, "_commit"))
+
+    def write(self, seq: int, tables: dict[str, DataFrame], meta: DataFrame | None = None) -> None:
+        """Write every table of snapshot ``seq``, then commit it."""
+        for name, df in tables.items():
+            self.write_table(seq, name, df)
+        self.commit(seq, meta)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ class ShopTables:
     Properties return lazy DataFrames.  ``orders`` holds the current version
     of every order; ``order_versions`` all distinct versions.  Build one with
     :meth:`from_raw` (raw exports, typed on the fly) or :meth:`from_typed`
-    (tables already published by :func:`shoplens.plans.jobs.publish_typed_tables`,
+    (a snapshot published by :func:`shoplens.plans.jobs.publish_typed_tables`,
     so reports skip parsing and de-duplication).
     """
 
@@ -52,8 +51,15 @@ class ShopTables:
         return tables
 
     @classmethod
-    def from_typed(cls, spark: SparkSession, typed_dir: str) -> "ShopTables":
-        return cls(spark, lambda name: spark.read.parquet(os.path.join(typed_dir, name)))
+    def from_typed(cls, spark: SparkSession, store_dir: str, seq: int | None = None) -> "ShopTables":
+        """Tables of a committed snapshot (the latest by default) of a typed-table store."""
+        from shoplens.sources.snapshots import SnapshotStore
+
+        store = SnapshotStore(spark, store_dir)
+        seq = store.latest() if seq is None else seq
+        if seq is None:
+            raise FileNotFoundError(f"no committed typed tables under {store_dir}")
+        return cls(spark, lambda name: spark.read.parquet(store.path(seq, name)))
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:

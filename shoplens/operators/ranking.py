@@ -24,13 +24,14 @@ def _bucket(key: Column, resolution: int) -> Column:
     return F.floor(F.signum(k) * F.log1p(F.abs(k)) * F.lit(float(resolution)))
 
 
-def count_beyond(df: DataFrame, value: str, out: str, *, weight: Column | None = None,
-                 descending: bool = False, resolution: int = 256) -> DataFrame:
-    """Add ``out``: the total weight of rows whose ``value`` lies strictly before.
+def beyond_counts(df: DataFrame, value: str, out: str, *, weight: Column | None = None,
+                  descending: bool = False, resolution: int = 256) -> DataFrame:
+    """One row per distinct non-NULL ``value`` with ``out``: the weight strictly before it.
 
     "Before" means smaller, or larger when ``descending``.  The default weight
     counts rows; pass ``F.lit(1)`` over distinct values for dense ranks.
-    Rows with a NULL value get NULL.
+    The result has one row per distinct value, so callers can compute several
+    such tables from one input and join them back together.
     """
     w = weight if weight is not None else F.lit(1)
     values = (df.where(F.col(value).isNotNull())
@@ -45,8 +46,18 @@ def count_beyond(df: DataFrame, value: str, out: str, *, weight: Column | None =
     within = values.withColumn("_bi", F.coalesce(F.sum("_w").over(
         Window.partitionBy("_b").orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)))
-    counts = (within.join(F.broadcast(before_bucket), "_b")
-              .select(value, (F.col("_bb") + F.col("_bi")).alias(out)))
+    return (within.join(F.broadcast(before_bucket), "_b")
+            .select(value, (F.col("_bb") + F.col("_bi")).alias(out)))
+
+
+def count_beyond(df: DataFrame, value: str, out: str, *, weight: Column | None = None,
+                 descending: bool = False, resolution: int = 256) -> DataFrame:
+    """Add ``out`` to every row of ``df``: the total weight of rows strictly before its value.
+
+    Rows with a NULL value get NULL.  See :func:`beyond_counts`.
+    """
+    counts = beyond_counts(df, value, out, weight=weight, descending=descending,
+                           resolution=resolution)
     return df.join(counts, value, "left")
 
 

@@ -429,3 +429,45 @@ TOP_PRODUCTS_BY_ALLOCATED_PROFIT_SQL = with_typed_tables("""
 SELECT product_id, sum(quantity * unit_price - shipping_cost::DOUBLE / k)::DOUBLE AS profit FROM j
 WHERE product_id IS NOT NULL GROUP BY product_id ORDER BY profit DESC NULLS LAST, product_id LIMIT 10
 """)
+
+
+@report
+def cohort_retention(t: ShopTables) -> DataFrame:
+    """Share of each first-order-month cohort of buyers that orders in each later month.
+
+    A buyer's cohort is the yyyy-MM month of their first dated current order;
+    ``months_since`` is 0 for that month.  Orders are first reduced to
+    distinct (buyer, month) pairs with partial aggregation, so a buyer with
+    very many orders contributes at most one row per month; the cohort month
+    is then a windowed minimum over those few rows per buyer.
+    """
+    active = (t.orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+              .select("customer_id", F.trunc("order_date", "month").alias("month"))
+              .distinct())
+    with_cohort = active.withColumn(
+        "cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    counts = (with_cohort.groupBy("cohort", "month")
+              .agg(F.count(F.lit(1)).alias("active_customers")))
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("active_customers"))).over(
+        Window.partitionBy("cohort"))
+    return (counts.withColumn("cohort_size", size)
+            .select(F.date_format("cohort", "yyyy-MM").alias("cohort_month"),
+                    F.months_between("month", "cohort").cast("int").alias("months_since"),
+                    "cohort_size", "active_customers",
+                    (F.col("active_customers").cast("double") / F.col("cohort_size"))
+                    .alias("retention"))
+            .orderBy("cohort_month", "months_since"))
+
+
+COHORT_RETENTION_SQL = with_typed_tables("""
+, a AS (SELECT DISTINCT customer_id, date_trunc('month', order_date)::DATE AS month FROM ord
+        WHERE customer_id IS NOT NULL AND order_date IS NOT NULL)
+, c AS (SELECT customer_id, min(month) AS cohort FROM a GROUP BY customer_id)
+, n AS (SELECT c.cohort, a.month, count(*)::BIGINT AS active_customers
+        FROM a JOIN c USING (customer_id) GROUP BY ALL)
+SELECT strftime(n.cohort, '%Y-%m') AS cohort_month,
+       ((year(n.month) - year(n.cohort)) * 12 + month(n.month) - month(n.cohort))::INT AS months_since,
+       s.active_customers AS cohort_size, n.active_customers,
+       n.active_customers::DOUBLE / s.active_customers AS retention
+FROM n JOIN n s ON s.cohort = n.cohort AND s.month = s.cohort
+""")

@@ -292,3 +292,43 @@ SELECT s.supplier_id, avg(r.rating)::DOUBLE AS avg_rating
 FROM sup s JOIN prod p ON p.supplier_id = s.supplier_id JOIN rev r ON r.product_id = p.product_id
 GROUP BY s.supplier_id
 """)
+
+
+@report
+def stock_cover_days(t: ShopTables, as_of=DEFAULT_AS_OF, window_days=30) -> DataFrame:
+    """Days of stock left per stocked product at its recent daily sales rate.
+
+    Units sold are the quantities on lines of current, non-cancelled orders
+    dated in the ``window_days`` days ending at as_of (inclusive).  The daily
+    rate is units / window_days and cover is stock / rate; cover is NULL for
+    a product that sold nothing in the window (it would last indefinitely).
+    Inventory rows without a stock quantity are skipped.
+    """
+    end = as_date(as_of)
+    recent = (t.orders.where((F.col("order_date") > F.date_sub(end, window_days))
+                             & (F.col("order_date") <= end)
+                             & (F.col("status").isNull() | (F.col("status") != "Cancelled")))
+              .select("order_id"))
+    units = (t.order_items.join(recent, "order_id", "left_semi")
+             .groupBy("product_id").agg(F.sum("quantity").alias("units_sold")))
+    rate = F.col("units_sold").cast("double") / F.lit(float(window_days))
+    return (t.inventory.where(F.col("stock_quantity").isNotNull())
+            .select("product_id", "stock_quantity")
+            .join(units, "product_id", "left")
+            .withColumn("units_sold", F.coalesce("units_sold", F.lit(0)).cast("long"))
+            .withColumn("daily_rate", rate)
+            .withColumn("cover_days", F.when(F.col("units_sold") > 0,
+                                             F.col("stock_quantity") / F.col("daily_rate")))
+            .orderBy(F.col("cover_days").asc_nulls_last(), "product_id"))
+
+
+STOCK_COVER_DAYS_SQL = with_typed_tables("""
+, u AS (SELECT l.product_id, sum(l.quantity) AS units_sold FROM li l JOIN ord o USING (order_id)
+        WHERE o.order_date > DATE '2025-12-31' - 30 AND o.order_date <= DATE '2025-12-31'
+          AND (o.status IS NULL OR o.status <> 'Cancelled')
+        GROUP BY l.product_id)
+SELECT i.product_id, i.stock_quantity, coalesce(u.units_sold, 0)::BIGINT AS units_sold,
+       coalesce(u.units_sold, 0)::DOUBLE / 30 AS daily_rate,
+       CASE WHEN u.units_sold > 0 THEN i.stock_quantity / (u.units_sold::DOUBLE / 30) END AS cover_days
+FROM inv i LEFT JOIN u USING (product_id) WHERE i.stock_quantity IS NOT NULL
+""")

@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from shoplens.plans import behaviour, customers, mining, payments, reviews, sales, shipping
+from shoplens.plans import behaviour, customers, mining, payments, products, reviews, sales, shipping
 from tests.shop_builder import customer, line, order, write_shop
 
 D = Decimal
@@ -199,3 +199,31 @@ def test_refunds_and_retries(spark, tmp_path):
     rep = payments.orders_paid_repeatedly(spark, shop).collect()
     assert [(r.order_id, r.payment_count, r.total_paid) for r in rep] == [(1, 2, D("30.00"))]
     assert payments.failed_or_zero_payments(spark, shop).first().payment_count == 1
+
+
+def test_cohort_retention_months(spark, tmp_path):
+    shop = write_shop(spark, str(tmp_path), shop_orders=[
+        order(1, 1, "05-01-2025"), order(2, 1, "20-01-2025"), order(3, 1, "02-03-2025"),
+        order(4, 2, "31-01-2025"), order(5, 2, "01-02-2025"),
+        order(6, 3, "15-02-2025"), order(7, 3, "not a date"), order(8, None, "01-01-2025")])
+    rows = behaviour.cohort_retention(spark, shop).collect()
+    got = [(r.cohort_month, r.months_since, r.cohort_size, r.active_customers) for r in rows]
+    assert got == [("2025-01", 0, 2, 2), ("2025-01", 1, 2, 1), ("2025-01", 2, 2, 1),
+                   ("2025-02", 0, 1, 1)]
+    assert [r.retention for r in rows] == [1.0, 0.5, 0.5, 1.0]
+
+
+def test_stock_cover_window_and_cancellations(spark, tmp_path):
+    shop = write_shop(
+        spark, str(tmp_path),
+        inventory=[(5, 60, "01-12-2025"), (6, 10, "01-12-2025"), (7, 3, "01-12-2025"),
+                   (8, None, "01-12-2025")],
+        shop_orders=[order(1, 1, "31-12-2025"), order(2, 1, "02-12-2025"),
+                     order(3, 1, "01-12-2025"), order(4, 1, "20-12-2025", status="Cancelled")],
+        order_items=[line(1, 1, 5, 20, "1.00"), line(2, 2, 5, 10, "1.00"),
+                     line(3, 3, 5, 99, "1.00"), line(4, 4, 6, 50, "1.00"),
+                     line(5, 1, 8, 4, "1.00")])
+    rows = products.stock_cover_days(spark, shop, as_of=dt.date(2025, 12, 31)).collect()
+    got = [(r.product_id, r.stock_quantity, r.units_sold, r.cover_days) for r in rows]
+    # 30 units in the 30 days ending 31 Dec (1 Dec is outside): 1 unit a day, 60 days of cover
+    assert got == [(5, 60, 30, 60.0), (6, 10, 0, None), (7, 3, 0, None)]

@@ -227,3 +227,17 @@ def test_stock_cover_window_and_cancellations(spark, tmp_path):
     got = [(r.product_id, r.stock_quantity, r.units_sold, r.cover_days) for r in rows]
     # 30 units in the 30 days ending 31 Dec (1 Dec is outside): 1 unit a day, 60 days of cover
     assert got == [(5, 60, 30, 60.0), (6, 10, 0, None), (7, 3, 0, None)]
+
+
+def test_refund_totals_by_status_and_sign(spark, tmp_path):
+    rows = [(1, 1, "-20.00", "03-01-2025", "UPI", "Success", None),
+            (2, 1, "15.50", "09-01-2025", "UPI", "Refunded", None),
+            (3, 2, "oops", "10-01-2025", "UPI", "Refunded", None),
+            (4, 2, "40.00", "11-01-2025", "UPI", "Success", None),
+            (5, 3, "-5.00", "02-02-2025", None, "Success", None),
+            (6, 3, "-7.00", "no date", "COD", "Refunded", None),
+            (5, 3, "-5.00", "02-02-2025", None, "Success", None)]
+    shop = write_shop(spark, str(tmp_path), payments=rows)
+    got = [(r.payment_method, r.refund_month, r.refund_count, r.refunded_amount)
+           for r in payments.refund_totals_by_method(spark, shop).collect()]
+    assert got == [("UPI", "2025-01", 3, D("35.50")), (None, "2025-02", 1, D("5.00"))]

@@ -410,15 +410,24 @@ def top_products_by_allocated_profit(t: ShopTables, n=10) -> DataFrame:
     """The ``n`` products with most revenue after charging each order's shipment once,
     split evenly over the order's lines.
 
-    The line count per order comes from an aggregate joined back, not a
-    window, so one very large order cannot pin a task.
+    Lines are first reduced per (order, product) with partial aggregation:
+    revenue, line count and the count of lines with a readable revenue.  The
+    order's line count is then a window over at most one row per product of
+    the order, so a very large order costs rows bounded by the catalogue, and
+    each source table is scanned once.  A line whose revenue is unreadable
+    contributes nothing but still takes its share of the order's count.
     """
-    lines = _lines_with_shipping_cost(t)
-    per_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("_k"))
+    per_product = (_lines_with_shipping_cost(t)
+                   .groupBy("order_id", "product_id")
+                   .agg(F.sum(line_revenue()).alias("_rev"),
+                        F.count(F.lit(1)).alias("_lines"),
+                        F.count(line_revenue()).alias("_valid"),
+                        F.first("shipping_cost").alias("shipping_cost")))
+    k = F.sum("_lines").over(Window.partitionBy("order_id"))
     share = F.col("shipping_cost").cast("double") / F.col("_k").cast("double")
-    contribution = F.when(F.col("shipping_cost").isNotNull(),
-                          line_revenue().cast("double") - share)
-    return top_n(lines.where(F.col("product_id").isNotNull()).join(per_order, "order_id")
+    contribution = F.when(F.col("shipping_cost").isNotNull() & (F.col("_valid") > 0),
+                          F.col("_rev").cast("double") - F.col("_valid") * share)
+    return top_n(per_product.withColumn("_k", k).where(F.col("product_id").isNotNull())
                  .groupBy("product_id").agg(F.sum(contribution).alias("profit")),
                  [F.col("profit").desc_nulls_last(), F.col("product_id")], n)
 

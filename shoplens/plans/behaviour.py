@@ -81,7 +81,7 @@ def _order_attribute(t: ShopTables, attribute: DataFrame, name: str) -> DataFram
 def multi_category_customers(t: ShopTables, at_least=3) -> DataFrame:
     """Known customers who bought from at least ``at_least`` distinct known categories."""
     known = (t.products.select("product_id", "category_id")
-             .join(F.broadcast(t.categories.select("category_id")), "category_id", "left_semi"))
+             .join(t.categories.select("category_id"), "category_id", "left_semi"))
     counts = (_order_attribute(t, known, "category_id").groupBy("customer_id")
               .agg(F.count(F.lit(1)).alias("category_count"))
               .where(F.col("category_count") >= at_least))

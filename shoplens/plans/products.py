@@ -141,15 +141,16 @@ def lines_above_category_price(t: ShopTables) -> DataFrame:
     """Order lines sold above the unweighted mean line price of their category.
 
     ``price > sum / count`` is tested as ``price x count > sum`` so the test
-    is exact.  The per-category totals are one row per category and are
-    broadcast back to the lines.
+    is exact.  The per-category totals are one row per category; adaptive
+    execution broadcasts them back to the lines when their measured size
+    is under the broadcast threshold, and shuffles otherwise.
     """
     lines = (t.order_items.select("order_item_id", "product_id", "unit_price")
              .join(t.products.where(F.col("category_id").isNotNull())
                    .select("product_id", "product_name", "category_id"), "product_id"))
     stats = (lines.groupBy("category_id")
              .agg(F.sum("unit_price").alias("_sum"), F.count("unit_price").alias("_n")))
-    return (lines.join(F.broadcast(stats), "category_id")
+    return (lines.join(stats, "category_id")
             .where(F.col("unit_price") * F.col("_n") > F.col("_sum"))
             .select("order_item_id", "product_id", "product_name", "category_id", "unit_price"))
 
@@ -204,7 +205,7 @@ def products_above_category_price(t: ShopTables) -> DataFrame:
         .select("product_id", "product_name", "price", "category_id")
     stats = priced.groupBy("category_id").agg(F.sum("price").alias("_sum"),
                                               F.count(F.lit(1)).alias("_n"))
-    return (priced.join(F.broadcast(stats), "category_id")
+    return (priced.join(stats, "category_id")
             .where(F.col("price") * F.col("_n") > F.col("_sum"))
             .select("product_id", "product_name", "price", "category_id"))
 

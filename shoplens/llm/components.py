@@ -1,0 +1,60 @@
+"""Connected components of a graph that is held as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+from shoplens.llm.storage import Workspace
+
+
+def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
+    """Label every linked node with the smallest node it can reach.
+
+    ``links`` has two non-null columns ``a`` and ``b`` of one orderable type;
+    direction, repeats and self-links don't matter.  Returns ``node, root``
+    for all nodes that differ from their root.  No links give no rows.
+
+    Alternates two steps until nothing changes: each node hands its smallest
+    neighbour to its larger neighbours, then to its smaller ones.  Chains
+    shorten by a constant factor each time, so the number of passes grows with
+    the logarithm of the longest chain.  Smallest neighbours come from a
+    grouped minimum, which combines before the shuffle, so a node with very
+    many neighbours is no burden for one task.
+    """
+    stars = work.store(_oriented(links))
+    before = _signature(stars)
+    while before[0]:
+        hooked = work.store(_smaller_step(_larger_step(stars)))
+        after = _signature(hooked)
+        work.release(stars)
+        stars = hooked
+        if after == before:
+            break
+        before = after
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("root"))
+
+
+def _oriented(links: DataFrame) -> DataFrame:
+    """Every link once, from its larger node ``a`` to its smaller node ``b``."""
+    return (links.where(F.col("a") != F.col("b"))
+            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+
+
+def _larger_step(links: DataFrame) -> DataFrame:
+    """Link the larger neighbours of each node to the smallest node around it."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    lowest = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
+    return _oriented(both.join(lowest, "a").where(F.col("b") > F.col("a"))
+                     .select(F.col("b").alias("a"), F.col("low").alias("b")))
+
+
+def _smaller_step(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    lowest = links.groupBy("a").agg(F.min("b").alias("low"))
+    moved = links.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return _oriented(moved.unionByName(lowest.select("a", F.col("low").alias("b"))))
+
+
+def _signature(links: DataFrame) -> tuple[int, int | None]:
+    row = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+    return row[0], row[1]

@@ -24,71 +24,62 @@ def _long(value: int) -> Column:
     return F.lit(value).cast("long")
 
 
-def _run_starts(keys: Column, group: Callable[[Column], Column]) -> Column:
-    """Indexes at which a sorted array's group changes, and its length at the end."""
-    first = F.filter(F.sequence(F.lit(0), F.size(keys) - 1),
-                     lambda i: (i == 0) | (group(F.get(keys, i)) != group(F.get(keys, i - 1))))
-    return F.concat(first, F.array(F.size(keys)))
-
-
-def order_minhash(text: Column, bins: int = 64, chosen: int = 2, gram: int = 2) -> Column:
-    """Fingerprint of a whole text as ``bins`` numbers of 8 hex digits.
+def order_minhash(text: Column, chosen: int = 64, gram: int = 2) -> Column:
+    """Fingerprint of a whole text: an array of at most ``chosen - 1`` numbers below 2**32.
 
     Words (runs without white space, cut after 12 characters) form k-mers of
     ``gram`` words; a text of fewer words is one k-mer.  The n-th occurrence of
-    a k-mer gets a hash of its own, which also sends it to one of the bins.  In
-    each bin the ``chosen`` smallest hashes are put back into text order and
-    hashed together, so a number only survives if the same k-mers stay in the
-    same order.  An empty bin gives ``00000000``; so does every bin of a null or
-    blank text.
+    a k-mer gets a hash of its own.  The ``chosen`` smallest hashes are put back
+    into text order and every two neighbours are hashed together, so a number
+    only survives if both k-mers stay, in the same order.  A null or blank text
+    has an empty fingerprint.
     """
-    def kmers(words: Column) -> Column:
-        runs = F.sequence(F.lit(0), F.greatest(F.size(words) - gram, F.lit(0)))
-        hashed = F.transform(runs, lambda i: F.xxhash64(*(F.get(words, i + j) for j in range(gram)), F.lit(1))
-                             .bitwiseAND(_long(~PLACE_MASK)).bitwiseOR(i.cast("long")))
-        return F.when(F.size(words) > 0, F.sort_array(hashed)).otherwise(F.array().cast("array<long>"))
+    def hashed(words: Column) -> Column:
+        """For every k-mer, its hash above its place."""
+        places = F.sequence(F.lit(0), F.greatest(F.size(words) - gram, F.lit(0)))
+        return F.transform(places, lambda i: F.xxhash64(*(F.get(words, i + j) for j in range(gram)))
+                           .bitwiseAND(_long(~PLACE_MASK)).bitwiseOR(i))
 
     def numbered(keys: Column) -> Column:
-        """The k-mers' places under a new hash for each occurrence, sorted by bin and hash."""
-        same = lambda key: F.shiftright(key, PLACE_BITS)
-        occurrences = _let(_run_starts(keys, same), lambda starts: F.flatten(F.transform(
-            F.slice(starts, 1, F.size(starts) - 1), lambda start, n: F.transform(
-                F.slice(keys, start + 1, F.get(starts, n + 1) - start),
-                lambda key, count: F.xxhash64(same(key), count).bitwiseAND(_long(~PLACE_MASK))
-                .bitwiseOR(key.bitwiseAND(_long(PLACE_MASK)))))))
-        return F.sort_array(occurrences)
-
-    def bin_of(key: Column) -> Column:
-        return F.shiftrightunsigned(F.shiftright(key, PLACE_BITS) + F.lit(1 << 37).cast("long"),
-                                    38 - (bins.bit_length() - 1)).cast("int")
-
-    def signature(keys: Column) -> Column:
-        """Bin and tuple hash of every bin that has k-mers, as a map."""
-        def entry(start: Column, n: Column, starts: Column) -> Column:
-            least = F.slice(keys, start + 1, F.least(F.get(starts, n + 1) - start, F.lit(chosen)))
-            by_place = F.array_sort(F.transform(least, lambda key: F.struct(
-                key.bitwiseAND(_long(PLACE_MASK)).alias("place"), F.shiftright(key, PLACE_BITS).alias("hash"))))
-            hashed = F.xxhash64(F.transform(by_place, lambda k: k["hash"]))
-            return F.struct(bin_of(F.get(keys, start)).alias("bin"),
-                            F.lpad(F.lower(F.hex(hashed.bitwiseAND(_long(0xFFFFFFFF)))), 8, "0").alias("value"))
-
-        return _let(_run_starts(keys, bin_of), lambda starts: F.map_from_entries(F.transform(
-            F.slice(starts, 1, F.size(starts) - 1), lambda start, n: entry(start, n, starts))))
-
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S{1,12}"), F.lit(0))
-    filled = _let(words, lambda w: _let(kmers(w), lambda k: F.when(F.size(k) > 0, _let(numbered(k), signature))))
-    return _let(filled, lambda values: F.concat_ws("", F.transform(
-        F.sequence(F.lit(0), F.lit(bins - 1)), lambda b: F.coalesce(values[b], F.lit("0" * 8)))))
-
-
-def likeness(a: Column, b: Column, bins: int = 64) -> Column:
-    """Share of equal numbers among the bins that either fingerprint fills; 1 if both are empty."""
-    part = lambda text, i: F.substring(text, i * 8 + 1, F.lit(8))
-    each = F.sequence(F.lit(0), F.lit(bins - 1))
-    empty = F.lit("0" * 8)
-    filled = F.size(F.filter(each, lambda i: (part(a, i) != empty) | (part(b, i) != empty)))
-    equal = F.size(F.filter(each, lambda i: (part(a, i) != empty) & (part(a, i) == part(b, i))))
-    return F.when(filled == 0, F.lit(1.0)).otherwise(equal / filled)
+        """The same with a new hash for each occurrence, from keys that are sorted."""
+        def same(i: Column, key: Column) -> Column:
+            return F.shiftright(F.get(keys, i), PLACE_BITS) == F.shiftright(key, PLACE_BITS)
+
+        def occurrence(key: Column, i: Column) -> Column:
+            """How many equal k-mers stand before this one: steps back by halves to the first of them."""
+            return i - F.aggregate(halves, i, lambda at, step: F.when(same(at - step, key), at - step).otherwise(at))
+
+        return F.transform(keys, lambda key, i: F.xxhash64(
+            F.shiftright(key, PLACE_BITS), F.when(same(i - 1, key), F.when(same(i - 2, key), occurrence(key, i)).otherwise(1))
+            .otherwise(0))
+            .bitwiseAND(_long(~PLACE_MASK)).bitwiseOR(key.bitwiseAND(_long(PLACE_MASK))))
+
+    def tuples(keys: Column) -> Column:
+        in_order = F.sort_array(F.transform(F.slice(keys, 1, chosen), lambda key: F.shiftleft(
+            key.bitwiseAND(_long(PLACE_MASK)), 63 - PLACE_BITS).bitwiseOR(
+            F.shiftrightunsigned(key, PLACE_BITS + 1))))
+        hash_of = lambda key: key.bitwiseAND(_long((1 << 63 - PLACE_BITS) - 1))
+        return _let(in_order, lambda rows: F.transform(
+            F.slice(rows, 1, F.greatest(F.size(rows) - 1, F.lit(1))),
+            lambda key, i: F.xxhash64(hash_of(key), hash_of(F.coalesce(F.get(rows, i + 1), _long(0))))
+            .bitwiseAND(_long(0xFFFFFFFF))))
+
+    halves = F.array(*(F.lit(1 << b) for b in reversed(range(PLACE_BITS))))
+    words = F.regexp_extract_all(text, F.lit(r"\S{1,12}"), F.lit(0))
+    none = F.array().cast("array<long>")
+    return F.coalesce(_let(words, lambda found: F.when(F.size(found) > 0, _let(
+        F.sort_array(hashed(found)), lambda keys: tuples(F.sort_array(numbered(keys)))))), none)
+
+
+def as_text(fingerprint: Column) -> Column:
+    """A fingerprint as a string, 8 hex digits for each number."""
+    return F.lower(F.concat_ws("", F.transform(fingerprint, lambda n: F.lpad(F.hex(n), 8, "0"))))
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """Twice the shared numbers over all numbers of two fingerprints; 1 if both are empty."""
+    total = F.size(F.array_distinct(a)) + F.size(F.array_distinct(b))
+    return F.when(total == 0, F.lit(1.0)).otherwise(2 * F.size(F.array_intersect(a, b)) / total)
 
 
 def with_following(docs: DataFrame, add: Callable[[DataFrame, Window], DataFrame], ranges: int) -> DataFrame:

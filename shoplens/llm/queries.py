@@ -112,8 +112,10 @@ def edit_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Likeness of every document's fingerprint to that of an edited copy and of the next document."""
     ranges = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = order_minhash.edit_likeness(read_table(spark, base_dir, "documents"), ranges)
-    return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
-                        "edited_fingerprint", "near_edited", "near_next")
+    return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                        order_minhash.as_text(F.col("fingerprint")).alias("fingerprint"),
+                        order_minhash.as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"),
+                        "near_edited", "near_next")
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-#: Words whose ids a worker remembers; beyond that it starts anew.
-REMEMBERED = 500_000
+#: Words in each of the two generations that a worker remembers.
+REMEMBERED = 600_000
 LONG_WORD = 64
 
 
@@ -29,6 +30,8 @@ class WordIds(dict):
     Made for byte-level tokenizers that lower-case, drop white space and split
     letters from punctuation, so that chunks never influence each other.  Latin
     words go straight to the model; everything else takes the whole tokenizer.
+    A full generation of words is kept aside while the next one fills; words
+    that come up again move over, the others are forgotten.
     """
 
     def __init__(self, tokenizer: str):
@@ -36,9 +39,13 @@ class WordIds(dict):
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._model = self._tokenizer.model
         self._letters = _byte_letters()
+        self._aside: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
-        if len(chunk) > 1 and chunk[-1] in ",." and chunk[-2].isalpha() and chunk[-2] < "ɐ":
+        ids = self._aside.get(chunk)
+        if ids is not None:
+            pass
+        elif len(chunk) > 1 and chunk[-1] in ",." and chunk[-2].isalpha() and chunk[-2] < "ɐ":
             ids = self[chunk[:-1]] + self[chunk[-1]]
         elif chunk.isalpha() and max(chunk) < "ɐ" and unicodedata.is_normalized("NFC", chunk):
             lower = chunk.lower()
@@ -53,6 +60,7 @@ class WordIds(dict):
             ids = self._encode(chunk)
         if len(chunk) <= LONG_WORD:
             if len(self) >= REMEMBERED:
+                self._aside = dict(self)
                 self.clear()
             self[chunk] = ids
         return ids
@@ -68,6 +76,12 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.split(" ")))
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer: str) -> WordIds:
+    """The worker's own table, which lives on from task to task."""
+    return WordIds(tokenizer)
+
+
 def piece_lengths(tokens: int, longest: int) -> list[int]:
     """``tokens`` as full pieces of ``longest`` and then falling powers of two."""
     rest = tokens % longest
@@ -94,7 +108,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id:
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer)
+        words = word_ids(tokenizer)
         sequence = TaskContext.get().partitionId() << 40
         for batch in batches:
             docs_at, starts, lengths, totals, pieces = [], [], [], [], []

@@ -19,6 +19,9 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+#: What a tagged span of each kind must look like as a whole.
+_FORMS = {"email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), "ip": _IP, "card": _CARD,
+          "phone": re.compile(r"\+?\(?[0-9][ ().0-9-]+[0-9]")}
 _HINT = re.compile(r"[0-9@]")
 #: A word with a digit or an at sign; only such words can be personal data.
 _WORD = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
@@ -34,16 +37,16 @@ def _digits(text: str) -> str:
 
 
 def is_valid(kind: str, text: str) -> bool:
-    """The checks that every span of a kind passes."""
+    """The checks that every span of a kind passes besides its form."""
     if kind == "ip":
         parts = text.split(".")
-        return len(parts) == 4 and all(p and len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in parts)
+        return all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in parts)
     if kind == "card":
         digits = _digits(text)
         return 13 <= len(digits) <= 19 and passes_luhn(digits)
     if kind == "phone":
         return 9 <= len(_digits(text)) <= 15
-    return "@" in text[1:-1]
+    return True
 
 
 def _emails(text: str) -> Iterator[Span]:
@@ -135,7 +138,7 @@ def train_personal_data_tagger(examples: list[str] = EXAMPLES) -> Tagger:
 
 
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
-    """Spans that the tagger sees in each text and that pass their kind's checks."""
+    """Spans that the tagger sees in each text and that have their kind's form and pass its checks."""
     owners, chains, places = [], [], []
     for i, text in enumerate(texts):
         if _HINT.search(text):
@@ -151,7 +154,8 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
                 start = n
             if tag != "O" and (n + 1 == len(tags) or not tags[n + 1].startswith("I-")):
                 span = (tag[2:], spots[start][0], spots[n][1])
-                if is_valid(span[0], texts[owner][span[1]:span[2]]):
+                inside = texts[owner][span[1]:span[2]]
+                if _FORMS[span[0]].fullmatch(inside) and is_valid(span[0], inside):
                     found[owner].append(span)
     return found
 

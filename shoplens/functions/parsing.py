@@ -9,21 +9,17 @@ from shoplens.schema import MONEY
 
 # Day, month and four-digit year, separated twice by the same one of - / .
 # with a one- or two-digit day and month.
-DAY_FIRST_DATE_PATTERN = r"^(\d{1,2})([-/.])(\d{1,2})\2(\d{4})$"
+DAY_FIRST_DATE_PATTERN = r"^\d{1,2}([-/.])\d{1,2}\1\d{4}\z"
 
 # An optional minus, digits, and optionally a point with one or two digits.
-MONEY_PATTERN = r"^-?\d+(\.\d{1,2})?$"
+MONEY_PATTERN = r"^-?\d+(\.\d{1,2})?\z"
 
 
 def parse_day_first_date(text: Column | str) -> Column:
     """Day-first text date to DATE; NULL unless it names a real calendar day."""
     text = F.col(text) if isinstance(text, str) else text
-    day = F.regexp_extract(text, DAY_FIRST_DATE_PATTERN, 1)
-    month = F.regexp_extract(text, DAY_FIRST_DATE_PATTERN, 3)
-    year = F.regexp_extract(text, DAY_FIRST_DATE_PATTERN, 4)
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
     # try_to_date rejects impossible days such as 31-02.
-    return F.when(text.rlike(DAY_FIRST_DATE_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(text.rlike(DAY_FIRST_DATE_PATTERN), F.try_to_date(F.translate(text, "/.", "--"), "d-M-yyyy"))
 
 
 def parse_money(text: Column | str) -> Column:

@@ -75,15 +75,18 @@ def dense_rank_desc(df: DataFrame, value: str, out: str) -> DataFrame:
             .withColumn(out, F.coalesce(F.col(out), (n_values + 1).cast("int"))))
 
 
-def rank_within(df: DataFrame, order: list[Column], n: int, out: str) -> DataFrame:
-    """Rows whose rank (with gaps) under ``order`` is at most ``n``, with the rank.
+def rank_within(df: DataFrame, value: str, n: int, out: str) -> DataFrame:
+    """Rows whose rank (with gaps) by ``value``, largest first and NULLs last, is at most ``n``.
 
-    The filter directly follows the window, so Spark applies a per-partition
-    group limit before moving rows to the single ranking task: that task
-    receives at most ``n`` rows (plus ties) per input partition.
+    The first ``n`` values come from a distributed top-k.  Rows at or above the
+    last of them are kept, ties at the cut included, and join their value's
+    rank, so only ``n`` values are ever ranked in one task.
     """
-    return (df.withColumn(out, F.rank().over(Window.orderBy(*order)))
-            .where(F.col(out) <= n))
+    head = df.select(F.col(value).alias("_value")).orderBy(F.desc_nulls_last("_value")).limit(n)
+    ranks = (head.withColumn("_rank", F.rank().over(Window.orderBy(F.desc_nulls_last("_value"))))
+             .groupBy("_value").agg(F.min("_rank").alias("_rank")))
+    return (df.join(ranks, F.col(value).eqNullSafe(F.col("_value")))
+            .withColumn(out, F.col("_rank")).drop("_value", "_rank"))
 
 
 def top_n(df: DataFrame, order: list[Column], n: int) -> DataFrame:

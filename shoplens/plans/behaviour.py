@@ -222,7 +222,7 @@ WHERE o.order_id IS NULL OR o.order_date IS NULL OR o.order_date < DATE '2025-12
 
 def _orders_paid_by(t: ShopTables, method: str) -> DataFrame:
     """(order_id, customer_id) of current orders whose payment used ``method``."""
-    paid = t.payments.where(F.col("payment_method") == method).select("payment_id")
+    paid = t.where("payments", F.col("payment_method") == method).select("payment_id")
     return (t.orders.where(F.col("payment_id").isNotNull())
             .select("order_id", "customer_id", "payment_id")
             .join(paid, "payment_id", "left_semi"))
@@ -231,13 +231,12 @@ def _orders_paid_by(t: ShopTables, method: str) -> DataFrame:
 @report
 def customers_with_other_method(t: ShopTables, method="COD") -> DataFrame:
     """Known customers with no current order, or with one not paid by ``method``."""
-    other = (t.orders.select("order_id", "customer_id")
-             .join(_orders_paid_by(t, method).select("order_id"), "order_id", "left_anti")
-             .select("customer_id"))
-    customers = t.customers.select("customer_id")
-    return (customers.join(other, "customer_id", "left_semi")
-            .unionByName(customers.join(t.orders.select("customer_id"), "customer_id",
-                                        "left_anti")))
+    paid = (t.where("payments", F.col("payment_method") == method)
+            .select("payment_id", F.lit(True).alias("paid")))
+    buyers = (t.orders.select("customer_id", "payment_id").join(paid, "payment_id", "left")
+              .groupBy("customer_id").agg(F.bool_or(F.col("paid").isNull()).alias("other")))
+    return (t.customers.select("customer_id").join(buyers, "customer_id", "left")
+            .where(F.coalesce("other", F.lit(True))).select("customer_id"))
 
 
 CUSTOMERS_WITH_OTHER_METHOD_SQL = with_typed_tables("""
@@ -285,10 +284,14 @@ def _month(text_or_date) -> dt.date:
 
 
 @report
-def consistent_repeat_customers(t: ShopTables, first_month="2025-11", last_month="2025-12",
-                                more_than=2) -> DataFrame:
-    """Buyers with more than ``more_than`` current orders in every month of the range."""
-    first, last = _month(first_month), _month(last_month)
+def consistent_repeat_customers(t: ShopTables, first_month=None, last_month=None,
+                                more_than=2, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Buyers with more than ``more_than`` current orders in every month of the range.
+
+    The range ends with the month of as_of and starts one month earlier by default.
+    """
+    last = _month(last_month or as_of)
+    first = _month(first_month or last - dt.timedelta(days=1))
     n_months = (last.year - first.year) * 12 + last.month - first.month + 1
     in_range = t.orders.where(F.col("customer_id").isNotNull()
                               & (F.trunc("order_date", "month") >= F.lit(first))
@@ -347,19 +350,20 @@ SELECT * FROM p WHERE month1_orders < month2_orders AND month2_orders < month3_o
 def rapid_repeat_orders(t: ShopTables, seconds=3600) -> DataFrame:
     """Current orders placed at most ``seconds`` after the same buyer's previous order."""
     orders = (t.orders.where(F.col("customer_id").isNotNull() & F.col("order_ts").isNotNull())
-              .select("customer_id", "order_id", F.unix_seconds("order_ts").alias("_s")))
-    return (previous_within_gap(orders, "customer_id", "_s", "order_id", seconds)
+              .select("customer_id", "order_id", F.unix_micros("order_ts").alias("_at")))
+    # gaps count in whole seconds, so the last one lasts until the next second begins
+    return (previous_within_gap(orders, "customer_id", "_at", "order_id", (seconds + 1) * 1_000_000 - 1)
             .select("customer_id", "order_id", F.col("prev_order_id").alias("previous_order_id"),
-                    F.col("gap_seconds").cast("long").alias("gap_seconds")))
+                    F.floor(F.col("gap") / 1_000_000).cast("long").alias("gap_seconds")))
 
 
 RAPID_REPEAT_ORDERS_SQL = with_typed_tables("""
-, s AS (SELECT customer_id, order_id, epoch(order_ts)::BIGINT AS ts,
-               lag(order_id) OVER w AS previous_order_id, lag(epoch(order_ts)::BIGINT) OVER w AS prev_ts
+, s AS (SELECT customer_id, order_id, epoch_us(order_ts) AS ts,
+               lag(order_id) OVER w AS previous_order_id, lag(epoch_us(order_ts)) OVER w AS prev_ts
         FROM ord WHERE customer_id IS NOT NULL AND order_ts IS NOT NULL
         WINDOW w AS (PARTITION BY customer_id ORDER BY order_ts, order_id))
-SELECT customer_id, order_id, previous_order_id, (ts - prev_ts)::BIGINT AS gap_seconds FROM s
-WHERE previous_order_id IS NOT NULL AND ts - prev_ts <= 3600
+SELECT customer_id, order_id, previous_order_id, ((ts - prev_ts) // 1000000)::BIGINT AS gap_seconds FROM s
+WHERE previous_order_id IS NOT NULL AND (ts - prev_ts) // 1000000 <= 3600
 """)
 
 

@@ -30,7 +30,7 @@ def _pair_units(t: ShopTables) -> DataFrame:
 @report
 def top_order_products_with_ties(t: ShopTables, n=5) -> DataFrame:
     """(order, product) pairs with the most units, ranked with gaps, ties at the cut kept."""
-    return rank_within(_pair_units(t), [F.col("units").desc_nulls_last()], n, "units_rank")
+    return rank_within(_pair_units(t), "units", n, "units_rank")
 
 
 TOP_ORDER_PRODUCTS_WITH_TIES_SQL = with_typed_tables("""
@@ -64,7 +64,7 @@ def low_stock_fast_sellers(t: ShopTables, as_of=DEFAULT_AS_OF, stock_below=10,
     window_orders = (t.orders.where((F.col("order_date") >= F.add_months(this_month, -1))
                                     & (F.col("order_date") < this_month))
                      .select("order_id"))
-    units = (t.order_items.join(window_orders, "order_id", "left_semi")
+    units = (t.among("order_items", window_orders, "order_id")
              .groupBy("product_id").agg(F.sum("quantity").alias("units")))
     low = t.inventory.where(F.col("stock_quantity") < stock_below) \
         .select("product_id", "stock_quantity")
@@ -141,16 +141,15 @@ def lines_above_category_price(t: ShopTables) -> DataFrame:
     """Order lines sold above the unweighted mean line price of their category.
 
     ``price > sum / count`` is tested as ``price x count > sum`` so the test
-    is exact.  The per-category totals are one row per category; adaptive
-    execution broadcasts them back to the lines when their measured size
-    is under the broadcast threshold, and shuffles otherwise.
+    is exact.  The totals have one row per category of the shop's short
+    category list and are broadcast, so lines are never shuffled by category.
     """
     lines = (t.order_items.select("order_item_id", "product_id", "unit_price")
              .join(t.products.where(F.col("category_id").isNotNull())
                    .select("product_id", "product_name", "category_id"), "product_id"))
     stats = (lines.groupBy("category_id")
              .agg(F.sum("unit_price").alias("_sum"), F.count("unit_price").alias("_n")))
-    return (lines.join(stats, "category_id")
+    return (lines.join(F.broadcast(stats), "category_id")
             .where(F.col("unit_price") * F.col("_n") > F.col("_sum"))
             .select("order_item_id", "product_id", "product_name", "category_id", "unit_price"))
 
@@ -173,7 +172,7 @@ def best_selling_products(t: ShopTables, n=5, ties=False) -> DataFrame:
     """The ``n`` products with the most units (``ties=True`` keeps ties at the cut)."""
     units = _product_units(t)
     if ties:
-        return rank_within(units, [F.col("units").desc_nulls_last()], n, "_rank").drop("_rank")
+        return rank_within(units, "units", n, "_rank").drop("_rank")
     return top_n(units, [F.col("units").desc_nulls_last(), F.col("product_id")], n)
 
 
@@ -310,7 +309,7 @@ def stock_cover_days(t: ShopTables, as_of=DEFAULT_AS_OF, window_days=30) -> Data
                              & (F.col("order_date") <= end)
                              & (F.col("status").isNull() | (F.col("status") != "Cancelled")))
               .select("order_id"))
-    units = (t.order_items.join(recent, "order_id", "left_semi")
+    units = (t.among("order_items", recent, "order_id")
              .groupBy("product_id").agg(F.sum("quantity").alias("units_sold")))
     rate = F.col("units_sold").cast("double") / F.lit(float(window_days))
     return (t.inventory.where(F.col("stock_quantity").isNotNull())

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,25 +38,17 @@ def build_session(app_name: str = "shoplens", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is the folder named by ``spark.checkpoint.dir``.  When that setting is
-    absent and Spark runs in local mode, a fresh folder is made and
-    registered as the checkpoint folder; on a cluster an unset value is an
-    error, because a machine-local folder would not be visible to executors.
+    It is the folder named by ``spark.checkpoint.dir``, which every executor
+    must reach; unset, it is an error in local mode too.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
-        return conf_dir.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(for example an object-store or HDFS path) before running jobs "
             "that write intermediate tables")
-    local = tempfile.mkdtemp(prefix="shoplens-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def fresh_subdir(spark: SparkSession, purpose: str) -> str:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from shoplens.sources.conform import conform, current_orders, type_columns
+from shoplens.sources.conform import conform, current_orders, drop_copies, type_columns
 from shoplens.sources.raw import read_raw, read_raw_csv
 
 # Names of the typed tables published by the typed-table job.
@@ -25,21 +25,25 @@ class ShopTables:
     so reports skip parsing and de-duplication).
     """
 
+    RAW_NAMES = {"order_versions": "shop_orders", "reviews": "product_reviews"}
+
     def __init__(self, spark: SparkSession, opener: Callable[[str], DataFrame],
-                 stored_opener: Callable[[str], DataFrame] | None = None):
+                 stored_opener: Callable[[str], DataFrame] | None = None, copy_free: bool = False):
         self.spark = spark
         self._opener = opener
         self._stored_opener = stored_opener or opener
+        self._copy_free = copy_free
         self._cache: dict[str, DataFrame] = {}
 
     @classmethod
     def from_raw(cls, spark: SparkSession, base_dir: str, fmt: str = "parquet") -> "ShopTables":
         reader = read_raw if fmt == "parquet" else read_raw_csv
-        raw_name = {"order_versions": "shop_orders", "reviews": "product_reviews"}
+        raw_name = cls.RAW_NAMES
 
         def opener(name: str) -> DataFrame:
             if name == "orders":
-                return current_orders(tables.order_versions)
+                # copies share loaded_at, so the choice of the latest row removes them too
+                return current_orders(stored_opener("order_versions"))
             source = raw_name.get(name, name)
             return conform(reader(spark, base_dir, source), source)
 
@@ -51,15 +55,21 @@ class ShopTables:
         return tables
 
     @classmethod
-    def from_typed(cls, spark: SparkSession, store_dir: str, seq: int | None = None) -> "ShopTables":
-        """Tables of a committed snapshot (the latest by default) of a typed-table store."""
+    def from_typed(cls, spark: SparkSession, store_dir: str, seq: int | None = None,
+                   raw_dir: str | None = None) -> "ShopTables":
+        """Tables of a committed snapshot (the latest by default) of a typed-table store.
+
+        The snapshot has no copies.  Name the raw exports in ``raw_dir`` if a
+        report asks for rows as stored.
+        """
         from shoplens.sources.snapshots import SnapshotStore
 
         store = SnapshotStore(spark, store_dir)
         seq = store.latest() if seq is None else seq
         if seq is None:
             raise FileNotFoundError(f"no committed typed tables under {store_dir}")
-        return cls(spark, lambda name: spark.read.parquet(store.path(seq, name)))
+        stored = cls.from_raw(spark, raw_dir).stored if raw_dir else None
+        return cls(spark, lambda name: spark.read.parquet(store.path(seq, name)), stored, copy_free=True)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
@@ -75,6 +85,26 @@ class ShopTables:
         """
         return self._stored_opener(name)
 
+    def where(self, name: str, condition: Column) -> DataFrame:
+        """Distinct rows of a table that meet ``condition``.
+
+        Copies are alike in every column, so the condition applies before they
+        are removed: it reaches the scan, and only rows that meet it are
+        shuffled.  Not for ``orders``: the latest version is chosen first there.
+        """
+        return self._distinct(name, lambda rows: rows.where(condition))
+
+    def among(self, name: str, keys: DataFrame, column: str) -> DataFrame:
+        """Distinct rows of a table whose ``column`` occurs in ``keys``, found before copies are removed."""
+        return self._distinct(name, lambda rows: rows.join(keys, column, "left_semi"))
+
+    def _distinct(self, name: str, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if name == "orders":
+            raise ValueError("choose current orders first, then filter them")
+        if self._copy_free:
+            return choose(self.table(name))
+        return drop_copies(choose(self.stored(name)), self.RAW_NAMES.get(name, name))
+
     categories = property(lambda self: self.table("categories"))
     suppliers = property(lambda self: self.table("suppliers"))
     products = property(lambda self: self.table("products"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shoplens.llm import decontamination, language, licenses, order_minhash, packing, personal_data, secrets
 from shoplens.llm import sharding, simhash, url_rules
-from shoplens.llm.storage import Workspace
+from shoplens.llm.storage import Workspace, ship_package
 
 SHARDS = 16
 
@@ -23,6 +23,7 @@ PAGE_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -35,6 +35,12 @@ def report(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return wrapper
 
 
+def require_column(table: DataFrame, name: str, table_name: str) -> None:
+    """Raise an error that names an optional column which a report needs and the export lacks."""
+    if name not in table.columns:
+        raise ValueError(f"this report needs the column {name}, which {table_name} lacks")
+
+
 def as_date(value) -> Column:
     """A date literal from a ``datetime.date`` or ISO text; ``None`` means today."""
     if value is None:

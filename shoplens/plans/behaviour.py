@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from shoplens.functions.columns import int_div, line_revenue, weekday_name
 from shoplens.operators.ranking import top_n
 from shoplens.operators.sequence import previous_within_gap
-from shoplens.plans.base import DEFAULT_AS_OF, as_date, report
+from shoplens.plans.base import DEFAULT_AS_OF, as_date, report, require_column
 from shoplens.plans.sales import order_revenue
 from shoplens.schema import AMOUNT_SUM
 from shoplens.sources.tables import ShopTables
@@ -349,6 +349,7 @@ SELECT * FROM p WHERE month1_orders < month2_orders AND month2_orders < month3_o
 @report
 def rapid_repeat_orders(t: ShopTables, seconds=3600) -> DataFrame:
     """Current orders placed at most ``seconds`` after the same buyer's previous order."""
+    require_column(t.orders, "order_ts", "orders")
     orders = (t.orders.where(F.col("customer_id").isNotNull() & F.col("order_ts").isNotNull())
               .select("customer_id", "order_id", F.unix_micros("order_ts").alias("_at")))
     # gaps count in whole seconds, so the last one lasts until the next second begins
@@ -484,3 +485,42 @@ SELECT strftime(n.cohort, '%Y-%m') AS cohort_month,
        n.active_customers::DOUBLE / s.active_customers AS retention
 FROM n JOIN n s ON s.cohort = n.cohort AND s.month = s.cohort
 """)
+
+
+@report
+def repeat_purchase_interval_by_category(t: ShopTables) -> DataFrame:
+    """Median days between a buyer's consecutive orders in one category, to time reminders.
+
+    Orders of one buyer, category and day are counted first: all but one of
+    them follow another after 0 days.  The window then sees at most one row per
+    calendar day, however many orders a buyer places.
+    """
+    bought = (t.order_items.select("order_id", "product_id")
+              .join(t.products.where(F.col("category_id").isNotNull()).select("product_id", "category_id"),
+                    "product_id")
+              .select("order_id", "category_id").distinct())
+    orders = (t.orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+              .select("order_id", "customer_id", "order_date"))
+    days = (bought.join(orders, "order_id").groupBy("category_id", "customer_id", "order_date")
+            .agg(F.count("*").alias("orders")))
+    before = F.lag("order_date").over(Window.partitionBy("category_id", "customer_id").orderBy("order_date"))
+    gaps = (days.withColumn("gap", F.date_diff("order_date", before))
+            .select("category_id", F.inline(F.array(
+                F.struct(F.col("gap").alias("days"), F.when(F.col("gap").isNotNull(), 1).otherwise(0)
+                         .cast("long").alias("times")),
+                F.struct(F.lit(0).alias("days"), (F.col("orders") - 1).alias("times")))))
+            .where(F.col("times") > 0))
+    return (gaps.groupBy("category_id", "days").agg(F.sum("times").alias("times"))
+            .groupBy("category_id").agg(F.sum("times").alias("interval_count"),
+                                        F.percentile("days", 0.5, F.col("times")).alias("median_days")))
+
+
+REPEAT_PURCHASE_INTERVAL_BY_CATEGORY_SQL = with_typed_tables("""
+, b AS (SELECT DISTINCT o.customer_id, o.order_date, o.order_id, p.category_id
+        FROM ord o JOIN li l USING (order_id) JOIN prod p ON p.product_id = l.product_id
+        WHERE o.customer_id IS NOT NULL AND o.order_date IS NOT NULL AND p.category_id IS NOT NULL)
+, g AS (SELECT category_id, order_date - lag(order_date) OVER (
+                 PARTITION BY customer_id, category_id ORDER BY order_date, order_id) AS days FROM b)
+SELECT category_id, count(days)::BIGINT AS interval_count, median(days)::DOUBLE AS median_days
+FROM g WHERE days IS NOT NULL GROUP BY category_id
+""")

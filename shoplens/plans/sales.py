@@ -297,3 +297,45 @@ SELECT order_date, daily_count::BIGINT AS daily_count,
          AS rolling_count
 FROM d
 """)
+
+
+@report
+def sales_cube(t: ShopTables) -> DataFrame:
+    """Orders, units and revenue by month, product category and buyer city, with all subtotals.
+
+    An order has one month and one city but may have several categories.  Lines
+    are summed per order and category, and one of an order's rows is marked:
+    rows count orders where the category is fixed, marks count them elsewhere.
+    So every subtotal comes from one small table of cells, without distinct counts.
+    """
+    lines = (t.order_items.where(F.col("order_id").isNotNull())
+             .join(t.products.select("product_id", "category_id"), "product_id", "left")
+             .groupBy("order_id", "category_id")
+             .agg(F.sum("quantity").alias("units"), F.sum(line_revenue()).cast(AMOUNT_SUM).alias("revenue")))
+    orders = (t.orders.select("order_id", "customer_id", F.date_format("order_date", "yyyy-MM").alias("month"))
+              .join(t.customers.select("customer_id", "city"), "customer_id", "left").drop("customer_id"))
+    place = F.row_number().over(Window.partitionBy("order_id").orderBy("category_id"))
+    cells = (lines.join(orders, "order_id").withColumn("mark", F.when(place == 1, 1).otherwise(0))
+             .groupBy("month", "category_id", "city")
+             .agg(F.count("*").alias("orders"), F.sum("mark").alias("marks"), F.sum("units").alias("units"),
+                  F.sum("revenue").cast(AMOUNT_SUM).alias("revenue")))
+    fixed = {by: F.grouping(column) == 0 for by, column in
+             (("by_month", "month"), ("by_category", "category_id"), ("by_city", "city"))}
+    return (cells.cube("month", "category_id", "city")
+            .agg(*(flag.alias(by) for by, flag in fixed.items()),
+                 F.when(fixed["by_category"], F.sum("orders")).otherwise(F.sum("marks")).alias("order_count"),
+                 F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"),
+                 F.coalesce(F.sum("revenue"), F.lit(0)).cast(AMOUNT_SUM).alias("revenue"))
+            .select(*fixed, "month", "category_id", "city", "order_count", "units", "revenue"))
+
+
+SALES_CUBE_SQL = with_typed_tables("""
+, j AS (SELECT strftime(o.order_date, '%Y-%m') AS month, p.category_id, c.city, o.order_id, l.quantity,
+               l.quantity * l.unit_price AS revenue
+        FROM li l JOIN ord o USING (order_id) LEFT JOIN prod p ON p.product_id = l.product_id
+        LEFT JOIN cust c ON c.customer_id = o.customer_id)
+SELECT grouping(month) = 0 AS by_month, grouping(category_id) = 0 AS by_category, grouping(city) = 0 AS by_city,
+       month, category_id, city, count(DISTINCT order_id)::BIGINT AS order_count,
+       coalesce(sum(quantity), 0)::BIGINT AS units, coalesce(sum(revenue), 0)::DECIMAL(38,2) AS revenue
+FROM j GROUP BY CUBE (month, category_id, city)
+""")

@@ -39,10 +39,10 @@ def type_columns(raw: DataFrame, name: str) -> DataFrame:
 
 
 def drop_copies(typed: DataFrame, name: str) -> DataFrame:
-    """One row per row key (for the order feed: per order version)."""
+    """One row per row key (for the order feed: per order version, if it tells versions apart)."""
     if name in _UNIQUE:
         return typed
-    return typed.dropDuplicates(list(ROW_KEYS[name]))
+    return typed.dropDuplicates([c for c in ROW_KEYS[name] if c in typed.columns])
 
 
 def conform(raw: DataFrame, name: str) -> DataFrame:
@@ -56,8 +56,11 @@ def current_orders(order_versions: DataFrame) -> DataFrame:
     One hash aggregate per order_id with ``max_by`` per column: partial
     aggregation runs before the shuffle, so an order with many versions
     sends one row per map task.  Versions that tie on loaded_at are copies,
-    so the choice among them does not matter.
+    so the choice among them does not matter.  Without a ``loaded_at`` column
+    all rows of an order are copies of its current version.
     """
+    if "loaded_at" not in order_versions.columns:
+        return order_versions.dropDuplicates(["order_id"])
     cols = [c for c in order_versions.columns if c not in ("order_id", "loaded_at")]
     return (order_versions.groupBy("order_id")
             .agg(*[F.max_by(c, "loaded_at").alias(c) for c in cols],

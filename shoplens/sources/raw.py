@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplens.schema import RAW_SCHEMAS
 
+#: Tables whose CSV file has another name than the table.
+CSV_NAMES = {"shop_orders": "orders"}
+
 
 def table_path(base_dir: str, name: str, suffix: str = ".parquet") -> str:
     """Location of one raw table: ``<base_dir>/<name>.parquet`` (file or folder)."""
@@ -19,14 +22,23 @@ def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def read_raw_csv(spark: SparkSession, base_dir: str, name: str,
-                 file_name: str | None = None) -> DataFrame:
-    """Read one raw CSV export (header line, comma separated) as declared.
+def read_csv_fields(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """All fields of one CSV export as text, by the names in its header; empty fields are null.
+
+    Fields may be quoted and then hold commas, line breaks and doubled quotes.
+    """
+    path = table_path(base_dir, CSV_NAMES.get(name, name), ".csv")
+    fields = spark.read.csv(path, header=True, multiLine=True, escape='"')
+    return fields.select(*(F.nullif(F.col(c), F.lit("")).alias(c) for c in fields.columns))
+
+
+def read_raw_csv(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read one raw CSV export with its declared types.
 
-    Typed columns that fail to parse become NULL rather than failing the
-    read, matching the reading rules for text columns.
+    Columns are found by header name, in any order.  Those that the file lacks
+    are missing from the result too; unknown ones are left out.  A field that
+    isn't of its column's type is null.
     """
-    path = os.path.join(base_dir, file_name or name + ".csv")
-    return (spark.read.schema(RAW_SCHEMAS[name])
-            .option("header", True).option("enforceSchema", False)
-            .option("mode", "PERMISSIVE").csv(path))
+    fields = read_csv_fields(spark, base_dir, name)
+    return fields.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name)
+                           for f in RAW_SCHEMAS[name].fields if f.name in fields.columns))

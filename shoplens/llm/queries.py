@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shoplens.llm import decontamination, language, licenses, order_minhash, packing, personal_data, secrets
 from shoplens.llm import sharding, simhash, url_rules
-from shoplens.llm.storage import Workspace, ship_package
+from shoplens.llm.storage import ship_package
+from shoplens.sources.workspace import Workspace
 
 SHARDS = 16
 

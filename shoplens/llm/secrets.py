@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 #: A candidate: at least 16 characters of the alphabets that keys are written in, with a digit.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
 
+#: How many characters of a word still count as near a candidate behind them.
+NEAR = 64
+
 #: Parts of names and paths; a random string has few of them.
 DICTIONARY = [
     "access", "account", "admin", "agent", "amount", "api", "archive", "article", "asset", "author", "backup",
@@ -46,19 +49,35 @@ def candidates(docs: DataFrame, keep: list[str]) -> DataFrame:
     """A row per candidate string: the columns ``keep``, ``path, word_at, candidate, before``.
 
     ``docs`` has ``text`` and ``source``, which serves as path.  ``word_at``
-    counts words between white space from 0, ``before`` holds the three words
-    ahead and what the candidate's own word has before it.
+    counts words between white space from 0; a word can hold many candidates.
+    ``before`` ends with what the word has directly before the candidate, such
+    as ``api_key="``, after the end of the three words ahead.
     """
     found = docs.where(F.col("text").rlike("[0-9]") & F.col("text").rlike(CANDIDATE))
     words = F.split("text", r"\s+")
-    listed = F.transform(F.array(words), lambda all_words: F.filter(
-        F.transform(all_words, lambda word, i: F.struct(
-            i.cast("long").alias("word_at"), F.regexp_extract(word, CANDIDATE, 0).alias("candidate"),
-            F.when(F.length(word) >= 16, F.concat_ws(" ", F.slice(all_words, F.greatest(i - 2, F.lit(1)),
-                                                                  F.least(i, F.lit(3))),
-                                                     F.regexp_extract(word, "^[^A-Za-z0-9+/_-]*", 0)))
-            .alias("before"))),
-        lambda found_word: found_word["candidate"] != ""))[0]
+
+    def nearest(text: Column) -> Column:
+        return F.substring(text, -NEAR, NEAR)
+
+    def named(gaps: Column, hits: Column, i: Column) -> Column:
+        """The text since the last candidate; if it names nothing, as inside a dotted token, up to two more parts."""
+        part = lambda n: nearest(F.get(gaps, n))
+        once = F.concat_ws("", part(i - 1), F.get(hits, i - 1), part(i))
+        return (F.when(part(i).rlike("[A-Za-z]"), part(i)).when(part(i - 1).rlike("[A-Za-z]"), once)
+                .otherwise(F.concat_ws("", part(i - 2), F.get(hits, i - 2), once)))
+
+    def in_word(word: Column, at: Column, all_words: Column) -> Column:
+        ahead = F.concat_ws(" ", F.transform(
+            F.slice(all_words, F.greatest(at - 2, F.lit(1)), F.least(at, F.lit(3))), nearest))
+        parts = F.struct(F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(0)).alias("hits"),
+                         F.split(word, CANDIDATE).alias("gaps"), ahead.alias("ahead"))
+        return F.flatten(F.transform(F.array(parts), lambda p: F.transform(p["hits"], lambda hit, i: F.struct(
+            at.cast("long").alias("word_at"), hit.alias("candidate"),
+            F.concat_ws(" ", p["ahead"], named(p["gaps"], p["hits"], i)).alias("before")))))
+
+    listed = F.transform(F.array(words), lambda all_words: F.flatten(F.filter(F.transform(
+        all_words, lambda word, i: F.when((F.length(word) >= 16) & word.rlike(CANDIDATE), in_word(word, i, all_words))),
+        lambda rows: rows.isNotNull())))[0]
     return found.select(*keep, F.coalesce("source", F.lit("")).alias("path"), F.inline(listed))
 
 

@@ -24,15 +24,19 @@ def _long(value: int) -> Column:
     return F.lit(value).cast("long")
 
 
-def order_minhash(text: Column, chosen: int = 64, gram: int = 2) -> Column:
-    """Fingerprint of a whole text: an array of at most ``chosen - 1`` numbers below 2**32.
+def order_minhash(text: Column, gram: int = 2) -> Column:
+    """Fingerprint of a whole text: an array of 64 numbers below 2**32.
 
     Words (runs without white space, cut after 12 characters) form k-mers of
     ``gram`` words; a text of fewer words is one k-mer.  The n-th occurrence of
-    a k-mer gets a hash of its own.  The ``chosen`` smallest hashes are put back
-    into text order and every two neighbours are hashed together, so a number
-    only survives if both k-mers stay, in the same order.  A null or blank text
-    has an empty fingerprint.
+    a k-mer gets a hash of its own.
+
+    Each number is a selection of its own: the two k-mers whose hashes follow
+    next on one of 64 starting points, which are spread evenly over the circle
+    of all hashes.  Both are hashed together in text order, so a number only
+    survives if both k-mers stay, in the same order.  As the two can be far
+    apart, moving a large part of the text changes many numbers.  A null or
+    blank text has an empty fingerprint.
     """
     def hashed(words: Column) -> Column:
         """For every k-mer, its hash above its place."""
@@ -54,21 +58,39 @@ def order_minhash(text: Column, chosen: int = 64, gram: int = 2) -> Column:
             .otherwise(0))
             .bitwiseAND(_long(~PLACE_MASK)).bitwiseOR(key.bitwiseAND(_long(PLACE_MASK))))
 
-    def tuples(keys: Column) -> Column:
-        in_order = F.sort_array(F.transform(F.slice(keys, 1, chosen), lambda key: F.shiftleft(
-            key.bitwiseAND(_long(PLACE_MASK)), 63 - PLACE_BITS).bitwiseOR(
-            F.shiftrightunsigned(key, PLACE_BITS + 1))))
-        hash_of = lambda key: key.bitwiseAND(_long((1 << 63 - PLACE_BITS) - 1))
-        return _let(in_order, lambda rows: F.transform(
-            F.slice(rows, 1, F.greatest(F.size(rows) - 1, F.lit(1))),
-            lambda key, i: F.xxhash64(hash_of(key), hash_of(F.coalesce(F.get(rows, i + 1), _long(0))))
-            .bitwiseAND(_long(0xFFFFFFFF))))
+    def section(key: Column) -> Column:
+        """Which of the 64 sections of the circle a key lies in, from -32."""
+        return F.shiftright(key, 58).cast("int")
+
+    def together(a: Column, b: Column) -> Column:
+        """A hash of two k-mers in text order."""
+        place, other = (key.bitwiseAND(_long(PLACE_MASK)) for key in (a, b))
+        first, second = (F.shiftright(key, PLACE_BITS) for key in (a, b))
+        return F.when(place <= other, F.xxhash64(first, second)).otherwise(F.xxhash64(second, first))
+
+    def selections(keys: Column) -> Column:
+        """A number for each section's start, from keys that are sorted."""
+        # the first two of each section hold every start's next two
+        least = F.filter(keys, lambda key, i: (i < 2) | (section(F.get(keys, i - 2)) != section(key)))
+
+        def starts(ring: Column, key: Column, i: Column) -> Column:
+            """The numbers of the starts between the key before this one and this one."""
+            low = F.coalesce(section(F.get(ring, i - 1)) + 1, F.lit(-32))
+            high = F.when(i < F.size(ring) - 2, section(key)).otherwise(31)
+            return F.when(low <= high, _let(together(key, F.get(ring, i + 1)), lambda pair: F.transform(
+                F.sequence(low, high), lambda start: F.xxhash64(start, pair).bitwiseAND(_long(0xFFFFFFFF)))))
+
+        # after the last key the circle goes on with the first two; a single k-mer is its own neighbour
+        around = _let(least, lambda kept: F.concat(kept, F.array(F.get(kept, F.lit(0)), F.coalesce(
+            F.get(kept, F.lit(1)), F.get(kept, F.lit(0))))))
+        return _let(around, lambda ring: F.flatten(F.filter(F.transform(
+            F.slice(ring, 1, F.size(ring) - 1), lambda key, i: starts(ring, key, i)), lambda n: n.isNotNull())))
 
     halves = F.array(*(F.lit(1 << b) for b in reversed(range(PLACE_BITS))))
     words = F.regexp_extract_all(text, F.lit(r"\S{1,12}"), F.lit(0))
     none = F.array().cast("array<long>")
     return F.coalesce(_let(words, lambda found: F.when(F.size(found) > 0, _let(
-        F.sort_array(hashed(found)), lambda keys: tuples(F.sort_array(numbered(keys)))))), none)
+        F.sort_array(hashed(found)), lambda keys: _let(F.sort_array(numbered(keys)), selections)))), none)
 
 
 def as_text(fingerprint: Column) -> Column:

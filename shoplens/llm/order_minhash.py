@@ -14,6 +14,9 @@ from pyspark.sql.window import Window
 PLACE_BITS = 26
 PLACE_MASK = (1 << PLACE_BITS) - 1
 
+#: A whole word of up to 12 characters, or 6 characters from any place in a longer run.
+WORD = r"(?=((?<!\S)\S{1,12}+(?!\S)|\S{6}))(?:(?<!\S)\S{1,12}+(?!\S)|\S)"
+
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once per row, however often it is used."""
@@ -27,9 +30,10 @@ def _long(value: int) -> Column:
 def order_minhash(text: Column, gram: int = 2) -> Column:
     """Fingerprint of a whole text: an array of 64 numbers below 2**32.
 
-    Words (runs without white space, cut after 12 characters) form k-mers of
-    ``gram`` words; a text of fewer words is one k-mer.  The n-th occurrence of
-    a k-mer gets a hash of its own.
+    Words are runs without white space; longer runs than 12 characters give a
+    piece of 6 characters from every position, so that text without spaces is
+    compared at any offset.  ``gram`` neighbours form a k-mer; a text of fewer
+    is one k-mer.  The n-th occurrence of a k-mer gets a hash of its own.
 
     Each number is a selection of its own: the two k-mers whose hashes follow
     next on one of 64 starting points, which are spread evenly over the circle
@@ -87,7 +91,7 @@ def order_minhash(text: Column, gram: int = 2) -> Column:
             F.slice(ring, 1, F.size(ring) - 1), lambda key, i: starts(ring, key, i)), lambda n: n.isNotNull())))
 
     halves = F.array(*(F.lit(1 << b) for b in reversed(range(PLACE_BITS))))
-    words = F.regexp_extract_all(text, F.lit(r"\S{1,12}"), F.lit(0))
+    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(1))
     none = F.array().cast("array<long>")
     return F.coalesce(_let(words, lambda found: F.when(F.size(found) > 0, _let(
         F.sort_array(hashed(found)), lambda keys: _let(F.sort_array(numbered(keys)), selections)))), none)

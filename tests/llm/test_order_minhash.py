@@ -30,6 +30,13 @@ def test_moved_parts_lower_the_likeness(alike, count):
     assert alike(" ".join(words), " ".join(words[:half] + ["new"] + words[half:])) > 0.8
 
 
+def test_one_more_character_hardly_changes_text_without_spaces(alike):
+    pick = random.Random(4)
+    text = "".join(chr(pick.randrange(0x4E00, 0x5E00)) for _ in range(5000))
+    assert alike(text, "新" + text) > 0.9
+    assert alike(text, text[2500:] + text[:2500]) < 0.75
+
+
 def test_tiny_texts_have_whole_fingerprints(alike):
     assert alike("one", "one") == 1 and alike("one", "two") == 0
     assert alike("a b", "b a") == 0

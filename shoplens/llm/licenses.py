@@ -5,6 +5,8 @@ Built from DataFrame functions only.
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -96,9 +98,6 @@ FORMS = [
 #: Phrases that are always reported, whatever else is found around them.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Every signature's text has one of these, so texts without them are done early.
-CLUES = ["licen", "spdx", "cc", "creative commons"]
-
 
 @dataclass(frozen=True)
 class Signature:
@@ -113,10 +112,16 @@ class Signature:
 
 def license_signatures(phrases: dict[str, str] = PHRASES) -> list[Signature]:
     """All signatures in order of priority: every licence in every form, then the phrases."""
+    def parts(form: str, clue: str, identifier: str, name: str, keyword: str) -> tuple[str, str]:
+        if "{identifier}" in form:
+            return clue, f" {identifier.split()[0]}"
+        always = re.sub(r"\([^()]*\)\?", "", name)
+        return clue or ("licen" if "licen" in always else f" {keyword}"), f" {keyword}"
+
     licenses = LICENSES + [(label, f"{prefix} {short}", f"{prefix} ({short}|{long})", prefix)
                            for label, short, long in COMMONS for prefix in ("cc", "creative commons")]
     rules = [Signature(label, form.format(identifier=f"({identifier})", name=f"({name})"),
-                       (clue, identifier.split()[0].strip("(") if "{identifier}" in form else keyword), confidence)
+                       parts(form, clue, identifier, name, keyword), confidence)
              for confidence, clue, form in FORMS for label, identifier, name, keyword in licenses]
     return rules + [Signature(label, phrase, (phrase, ""), 0.7, True) for phrase, label in phrases.items()]
 
@@ -143,22 +148,29 @@ def find_licenses(docs: DataFrame, work: Workspace, signatures: list[Signature]
     rules = license_signatures() if signatures is None else signatures
     text = F.coalesce("text", F.lit(""))
     lower = F.translate(text, UPPER, LOWER)
-    clue = F.lit(False)
-    for word in CLUES:
-        clue = clue | F.contains(lower, F.lit(word))
     plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")), F.lit(" "))
+    # a signature is worth trying on texts with both keywords; most texts lack nearly all first ones
+    by_first = defaultdict(list)
+    for i, r in enumerate(rules):
+        by_first[r.keywords[0]].append(F.struct(F.lit(r.keywords[1]).alias("second"), F.lit(i).alias("rank")))
+    groups = F.array(*(F.struct(F.lit(first).alias("first"), F.array(*found).alias("rules"))
+                       for first, found in by_first.items()))
+    searched = F.transform(F.array(plain), lambda p: F.struct(p.alias("plain"), F.flatten(F.transform(
+        F.filter(groups, lambda g: F.contains(p, g["first"])), lambda g: F.transform(
+            F.filter(g["rules"], lambda r: F.contains(p, r["second"])), lambda r: r["rank"]))).alias("ranks")))[0]
     texts = work.store(docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id",
         F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("long").alias("n_words"),
-        F.when(clue, plain).alias("plain")))
+        searched.alias("searched"))
+        .select("row", "doc_id", "n_words", "searched.ranks",
+                F.when(F.size("searched.ranks") > 0, F.col("searched.plain")).alias("plain")))
 
     listed = F.array(*(F.struct(
         F.lit(i).alias("rank"), F.lit(r.label).alias("label"), F.lit(r.confidence).alias("confidence"),
-        F.lit(r.phrase).alias("phrase"), F.lit(f"(?<= )({r.pattern})(?= )").alias("pattern"),
-        F.lit(r.keywords[0]).alias("first"), F.lit(r.keywords[1]).alias("second")) for i, r in enumerate(rules)))
-    tried = (texts.where(F.col("plain").isNotNull())
-             .select("row", "plain", F.explode(F.filter(listed, lambda r: F.contains("plain", r["first"])
-                                                        & F.contains("plain", r["second"]))).alias("rule"))
+        F.lit(r.phrase).alias("phrase"), F.lit(f"(?<= )({r.pattern})(?= )").alias("pattern"))
+        for i, r in enumerate(rules)))
+    tried = (texts.select("row", "plain", F.explode("ranks").alias("rank"))
+             .select("row", "plain", F.get(listed, F.col("rank")).alias("rule"))
              .where(F.rlike("plain", F.col("rule.pattern"))))
     pieces = tried.select("row", "rule", F.posexplode(F.arrays_zip(
         F.split("plain", F.col("rule.pattern")).alias("gap"),

@@ -72,15 +72,14 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Documents moved from shards by source into shards of near-equal bytes."""
-    docs = read_table(spark, base_dir, "documents")
-    rows = docs.select(
-        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-        F.pmod(F.xxhash64("source"), F.lit(SHARDS)).cast("int").alias("old_shard"))
-    placed = sharding.reshard(rows, Workspace(spark, "shards"), SHARDS)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-                         F.lit(None).cast("int").alias("grown_shard"), "old_shard", "moved")
+    """Documents moved from shards by source into shards of near-equal bytes, as the rewritten shards hold them."""
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size")
+    rows = read_table(spark, base_dir, "documents").select(
+        "doc_id", "text", size, F.pmod(F.xxhash64("source"), F.lit(SHARDS)).cast("int").alias("old_shard"))
+    held = sharding.rewrite_shards(rows, f"{Workspace(spark, 'shards').root}/rewritten", SHARDS)
+    return held.select("doc_id", size, F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+                       F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+                       "old_shard", "moved")
 
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:

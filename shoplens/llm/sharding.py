@@ -7,8 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 
-from shoplens.sources.workspace import Workspace
-
 
 @dataclass(frozen=True)
 class Transfer:
@@ -108,17 +106,18 @@ def assign_blocks(blocks: list[tuple[int, int, int]], capacities: list[int]) ->
     return {key: target for key, target in moved.items() if target != key[0]}
 
 
-def reshard(rows: DataFrame, work: Workspace, shards: int, blocks_per_shard: int = 1024) -> DataFrame:
+def reshard(rows: DataFrame, shards: int, blocks_per_shard: int = 1024) -> tuple[DataFrame, list[int]]:
     """Give every row a new ``shard`` of near-equal size and a gapless ``slot`` in it.
 
     ``rows`` has ``old_shard`` (0 to ``shards - 1``), ``size`` and any other
-    columns.  Each old shard is cut into ``blocks_per_shard`` blocks by a hash
-    of the row; whole blocks move, so rows of one block stay together and the
-    driver only sees the blocks' sizes.  Adds ``shard, slot, moved``.
+    columns, and gives the same rows each time it is read.  Each old shard is
+    cut into ``blocks_per_shard`` blocks by a hash of the row; whole blocks
+    move, so rows of one block stay together and the driver only sees the
+    blocks' sizes.  Returns the rows with ``shard, slot, moved`` added, and the
+    numbers of the shards that gain or lose rows.
     """
     columns = [c for c in rows.columns if c not in ("block", "shard", "slot", "moved")]
-    cut = work.store(rows.select(*columns, F.pmod(F.xxhash64(*columns), F.lit(blocks_per_shard)).cast("int")
-                                 .alias("block")))
+    cut = rows.select(*columns, F.pmod(F.xxhash64(*columns), F.lit(blocks_per_shard)).cast("int").alias("block"))
     totals = (cut.groupBy("old_shard", "block").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
               .orderBy("old_shard", "block").collect())
     total = sum(b["size"] for b in totals)
@@ -133,22 +132,26 @@ def reshard(rows: DataFrame, work: Workspace, shards: int, blocks_per_shard: int
     placed = F.broadcast(rows.sparkSession.createDataFrame(
         plan, "old_shard int, block int, shard int, first_slot long"))
     within = Window.partitionBy("old_shard", "block").orderBy(*columns)
-    return (cut.withColumn("place", F.row_number().over(within)).join(placed, ["old_shard", "block"])
-            .select(*columns, "shard", (F.col("first_slot") + F.col("place") - 1).alias("slot"),
-                    (F.col("shard") != F.col("old_shard")).alias("moved")))
+    result = (cut.withColumn("place", F.row_number().over(within)).join(placed, ["old_shard", "block"])
+              .select(*columns, "shard", (F.col("first_slot") + F.col("place") - 1).alias("slot"),
+                      (F.col("shard") != F.col("old_shard")).alias("moved")))
+    return result, sorted({shard for (old, _), new in moved.items() for shard in (old, new)})
 
 
-def rewrite_shards(docs: DataFrame, placed: DataFrame, folder: str) -> list[int]:
-    """Write the files of the shards that gain or lose rows; returns their numbers.
+def rewrite_shards(rows: DataFrame, folder: str, shards: int, blocks_per_shard: int = 1024) -> DataFrame:
+    """Even out the shards and write the files of those that gain or lose rows.
 
-    ``docs`` has the rows' texts by ``doc_id``, ``placed`` comes from
-    :func:`reshard` and has ``doc_id`` too.  Shards that keep exactly their rows
-    are left alone: their old files stay valid.  Each written shard becomes a
-    partition ``shard=<n>`` of ``folder``.
+    ``rows`` is as for :func:`reshard` and holds all that a shard's files hold.
+    Each changed shard becomes a partition ``shard=<n>`` of ``folder``, which
+    must be new.  Shards that keep exactly their rows aren't written: their old
+    files stay valid.  Returns the rows of all shards, read from the new files
+    and, for the others, from ``rows``.
     """
-    changed = (placed.where("moved").select(F.explode(F.array("old_shard", "shard")).alias("shard"))
-               .distinct().orderBy("shard"))
-    shards = [r["shard"] for r in changed.collect()]
-    (docs.join(placed.where(F.col("shard").isin(shards)).select("doc_id", "shard", "slot"), "doc_id")
-     .write.partitionBy("shard").parquet(folder))
-    return shards
+    placed, changed = reshard(rows, shards, blocks_per_shard)
+    if not changed:
+        return placed
+    # rows only move between changed shards, so the old number tells which rows to write
+    rewritten = F.col("old_shard").isin(changed)
+    placed.where(rewritten).write.partitionBy("shard").parquet(folder)
+    written = rows.sparkSession.read.schema(placed.schema).parquet(folder)
+    return written.select(*placed.columns).unionByName(placed.where(~rewritten))

@@ -95,6 +95,64 @@ FORMS = [
     (0.6, "", "{name}"),
 ]
 
+#: Up to 250 words between two parts of a licence's text.
+FAR = "( [^ ]+){1,250}?"
+_MIT = "permission is hereby granted free of charge( to any person obtaining a copy)?"
+_BSD = "redistribution and use in source and binary forms"
+_ENDORSE = "endorse or promote products derived from this software"
+_ISC = "permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted"
+_FSF = "licen[cs]e as published by the free software foundation( either)? version"
+
+#: Sentences of the licences' own texts and notices: label, pattern, and two
+#: pieces that the sentence always has.  Where one licence's wording goes on
+#: as another's, the longer match stands; of equally long ones, the first.
+WORDINGS = [
+    ("mit-0", f"{_MIT}{FAR} furnished to do so the software is provided as is", "hereby granted", "to do so the software is"),
+    ("x11", f"{_MIT}{FAR} except as contained in this notice", "hereby granted", "except as contained in"),
+    ("ncsa", f"{_MIT}{FAR} to deal with the software without restriction", "hereby granted", "to deal with the software"),
+    ("boost-1", "permission is hereby granted free of charge to any person or organization obtaining a copy",
+     "hereby granted", "person or organization"),
+    ("mit", _MIT, "hereby granted", "free of charge"),
+    ("bsd-4", f"{_BSD}{FAR} all advertising materials mentioning features( or use)?({FAR} {_ENDORSE})?",
+     "redistribution and use", "all advertising materials"),
+    ("apache-1.1", f"{_BSD}{FAR} the end user documentation included with the redistribution({FAR} {_ENDORSE})?",
+     "redistribution and use", "the end user documentation"),
+    ("bsd-3", f"{_BSD}{FAR} {_ENDORSE}", "redistribution and use", "endorse or promote"),
+    ("bsd-2", f"{_BSD}{FAR} provided with the distribution this software is provided by",
+     "redistribution and use", "distribution this software is provided"),
+    ("bsd", _BSD, "redistribution and use", "binary forms"),
+    ("bsd", f"{_ISC} the software is provided as is", "hereby granted", "granted the software is"),
+    ("isc", _ISC, "hereby granted", "with or without fee"),
+    ("postgresql", "permission to use copy modify and distribute this software and its documentation for any purpose "
+     "without fee and without a written agreement is hereby granted", "hereby granted", "without a written agreement"),
+    ("apache-2", "unless required by applicable law or agreed to in writing software distributed under the licen[cs]e "
+     "is distributed on an as is basis", "unless required by", "applicable law"),
+    ("apache-2", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free "
+     "irrevocable (copyright|patent|except)", "each contributor", "no charge royalty free"),
+    ("agpl-3", f"gnu affero general public {_FSF} 3", "as published by", "gnu affero"),
+    ("lgpl-3", f"gnu lesser general public {_FSF} 3", "as published by", "gnu lesser"),
+    ("lgpl-2.1", f"gnu lesser general public {_FSF} 2 1", "as published by", "gnu lesser"),
+    ("gpl-3", f"gnu general public {_FSF} 3", "as published by", "gnu general"),
+    ("gpl-2", f"gnu general public {_FSF} 2", "as published by", "gnu general"),
+    ("agpl-3", "the gnu affero general public licen[cs]e is a free copyleft licen[cs]e", "copyleft", "gnu affero"),
+    ("gpl-3", "the gnu general public licen[cs]e is a free copyleft licen[cs]e", "copyleft", "gnu general"),
+    ("gpl-2", "designed to take away your freedom to share and change it by contrast the gnu general public licen[cs]e is",
+     "designed to take away", "by contrast"),
+    ("lgpl-2.1", "designed to take away your freedom to share and change it by contrast the gnu general public "
+     "licen[cs]es are", "designed to take away", "by contrast"),
+    ("mpl-2", "if a copy of the mpl was not distributed with this file", "copy of the mpl", "with this file"),
+    ("zlib", "in no event will the authors be held liable for any damages arising from the use of this software",
+     "in no event will", "authors be held liable"),
+    ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered", "public domain"),
+    ("wtfpl", "you just do what the fuck you want to", "you just do", "what the fuck"),
+    ("cc0", "waived all copyright and related or neighbou?ring rights", "waived all copyright", "related or"),
+    ("ofl-1.1", "allows the licensed fonts to be used studied modified and redistributed freely", "licensed fonts", "studied"),
+    ("beerware", "as long as you retain this notice you can do whatever you want with this stuff",
+     "retain this notice", "whatever you want"),
+    ("python-2", "psf is making python available to licensee on an as is basis", "psf is making", "python"),
+    ("openssl", "this product includes software developed by the openssl project", "includes software", "openssl project"),
+]
+
 #: Phrases that are always reported, whatever else is found around them.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
@@ -111,7 +169,8 @@ class Signature:
 
 
 def license_signatures(phrases: dict[str, str] = PHRASES) -> list[Signature]:
-    """All signatures in order of priority: every licence in every form, then the phrases."""
+    """All signatures in order of priority: the licences' own wordings, every licence in every form, the phrases."""
+    wordings = [Signature(label, pattern, (first, second), 0.95) for label, pattern, first, second in WORDINGS]
     def parts(form: str, clue: str, identifier: str, name: str, keyword: str) -> tuple[str, str]:
         if "{identifier}" in form:
             return clue, f" {identifier.split()[0]}"
@@ -123,7 +182,7 @@ def license_signatures(phrases: dict[str, str] = PHRASES) -> list[Signature]:
     rules = [Signature(label, form.format(identifier=f"({identifier})", name=f"({name})"),
                        parts(form, clue, identifier, name, keyword), confidence)
              for confidence, clue, form in FORMS for label, identifier, name, keyword in licenses]
-    return rules + [Signature(label, phrase, (phrase, ""), 0.7, True) for phrase, label in phrases.items()]
+    return wordings + rules + [Signature(label, phrase, (phrase, ""), 0.7, True) for phrase, label in phrases.items()]
 
 
 def _words(text: Column) -> Column:

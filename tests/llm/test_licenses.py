@@ -41,3 +41,37 @@ def test_statements_without_the_word_license(labels):
     assert labels(["Released under GPL 3.0", "Distributed under BSD 3-Clause", "MIT No Attribution",
                    "Creative\nCommons Attribution", "Creative-Commons Attribution"]) == [
         {"gpl-3"}, {"bsd-3"}, {"mit-0"}, {"cc-by"}, {"cc-by"}]
+
+
+MIT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+       "documentation files, to deal in the Software without restriction, and to permit persons to whom the Software is "
+       "furnished to do so")
+BSD = ("Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that "
+       "the following conditions are met: ")
+NEITHER = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+           "products derived from this software without specific prior written permission.")
+ISC = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+       "granted")
+EXCERPTS = [
+    (MIT + ", subject to the following conditions:", "mit"),
+    ("Permission is hereby granted, free of charge", "mit"),
+    (MIT + '. THE SOFTWARE IS PROVIDED "AS IS"', "mit-0"),
+    (BSD, "bsd"),
+    (BSD + NEITHER, "bsd-3"),
+    (BSD + "All advertising materials mentioning features or use of this software must display this: " + NEITHER, "bsd-4"),
+    (BSD + "materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE AUTHOR", "bsd-2"),
+    (ISC + ", provided that the above copyright notice appears", "isc"),
+    ("under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 "
+     "of the License, or (at your option) any later version", "gpl-3"),
+    ("GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License",
+     "lgpl-2.1"),
+    ('Unless required by applicable law or agreed to in writing, software distributed under the License is distributed '
+     'on an "AS IS" BASIS', "apache-2"),
+    ("This is free and unencumbered software released into the public domain.", "unlicense"),
+]
+
+
+def test_licence_texts_that_do_not_name_the_licence(labels):
+    found = labels([text for text, _ in EXCERPTS])
+    assert [(text, f) for (text, label), f in zip(EXCERPTS, found) if label not in f] == []
+    assert all(f == {label} for (_, label), f in zip(EXCERPTS, found) if not label.startswith(("gpl", "lgpl")))

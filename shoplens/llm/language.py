@@ -12,6 +12,10 @@ from pyspark.sql.window import Window
 UNKNOWN = "und"
 #: Texts of fewer bytes get the slower, finer compression: few matches decide them.
 SHORT_TEXT = 2048
+#: Texts of fewer bytes have too few words to reject them by their score.
+TINY_TEXT = 32
+#: Clean held-out documents score above this, gibberish and unknown languages mostly below.
+LEAST_SCORE = 0.03
 LEVELS = {"short": 12, "long": 5}
 
 
@@ -81,14 +85,20 @@ def detect_language(text: Column, samples: list[tuple[str, str]]) -> Column:
     return detect(F.when(text.rlike(r"\p{L}"), text))
 
 
-def keep_known_languages(docs: DataFrame, samples: list[tuple[str, str]], least_score: float = 0.0) -> DataFrame:
+def keep_known_languages(docs: DataFrame, samples: list[tuple[str, str]],
+                         least_score: float = LEAST_SCORE) -> DataFrame:
     """Documents whose language is found with a score above ``least_score``, or that are too short to tell.
 
-    Texts without letters go, as do texts that compress equally well as two
-    languages although they have :data:`SHORT_TEXT` bytes or more.  Raise
-    ``least_score`` to drop mixed texts too.  All columns stay as they are.
+    Texts without letters go, and so do gibberish, languages without a sample
+    and evenly mixed texts, which several samples compress about equally well.
+    A sample saves a limited number of bytes, so above :data:`SHORT_TEXT` bytes
+    the score that is asked for falls with the length, at most to a quarter.
+    Texts under :data:`TINY_TEXT` bytes with a letter stay.  All columns stay
+    as they are.
     """
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))
     found = rows.withColumn("found", detect_language(F.col("row.text"), samples))
-    clear = (F.col("found.score") > least_score) | (F.octet_length("row.text") < SHORT_TEXT)
+    size = F.octet_length("row.text")
+    asked = least_score * F.greatest(F.lit(0.25), F.least(F.lit(1.0), SHORT_TEXT / size))
+    clear = (size < TINY_TEXT) | (F.col("found.score") > asked)
     return found.where((F.col("found.lang") != UNKNOWN) & clear).select("row.*")

@@ -12,6 +12,9 @@ Each module holds one operator over a table of documents (or web pages):
 - ``order_minhash``    fingerprints whose likeness follows edit distance
 - ``packing``          token sequences for training, without padding
 - ``licenses``         licence statements in texts
+- ``fill_in_middle``   texts whose middle part is moved to the end
+- ``nearest``          approximate nearest neighbours of vectors
+- ``hard_negatives``   rows of another label that score nearly as high as true partners
 
 ``queries`` applies each operator to the tables of a folder.
 """

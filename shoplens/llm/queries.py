@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from shoplens.llm import decontamination, language, licenses, order_minhash, packing, personal_data, secrets
-from shoplens.llm import sharding, simhash, url_rules
+from shoplens.llm import decontamination, fill_in_middle, hard_negatives, language, licenses, nearest, order_minhash
+from shoplens.llm import packing, personal_data, secrets, sharding, simhash, url_rules
 from shoplens.llm.storage import ship_package
 from shoplens.sources.workspace import Workspace
 
@@ -142,3 +142,31 @@ def license_statements(spark: SparkSession, base_dir: str) -> DataFrame:
         F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
         labels(phrases).alias("base_labels"), labels(both).alias("labels"),
         F.coalesce(F.array_max(F.transform(both, lambda d: d["confidence"])), F.lit(0.0)).alias("score"))
+
+
+def middles_to_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document rearranged so that its middle comes last, and the text rebuilt from that."""
+    found = fill_in_middle.fill_in_middle(read_table(spark, base_dir, "documents"))
+    restored = fill_in_middle.restore_text("output", "form")
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector."""
+    vectors = read_table(spark, base_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = nearest.nearest_neighbours(vectors, vectors.where(F.col("id") % 20 == 0), 20, Workspace(spark, "nearest"))
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def mined_hard_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, with a seventh of the labels moved on by one as label noise."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = read_table(spark, base_dir, "embeddings").where(~odd).select(
+        F.col("vec_id").alias("id"), label.alias("label"), whole.alias("vector"))
+    found = hard_negatives.hard_negatives(
+        vectors, vectors.where(F.col("id") % 100 == 0), Workspace(spark, "hard_negatives"))
+    return found.withColumns({c: F.col(c).cast("long") for c in ("positive_score", "negative_score")})

@@ -6,10 +6,14 @@ every micro-batch with ``foreachBatch`` to versioned state in a
 the micro-batch id: a batch replayed after a failure finds its snapshot
 committed and is skipped, and one interrupted mid-write is redone, so
 results are exactly once.  Stream progress lives in the checkpoint folder.
+
+``paid`` joins two streams, orders and payments, with Spark's own stream join.
 """
 
 from shoplens.streaming.feed import (
     read_order_stream, run_daily_orders_late, run_monthly_revenue, run_order_feed,
 )
+from shoplens.streaming.paid import paid_orders, run_first_orders, run_paid_orders
 
-__all__ = ["read_order_stream", "run_order_feed", "run_monthly_revenue", "run_daily_orders_late"]
+__all__ = ["read_order_stream", "run_order_feed", "run_monthly_revenue", "run_daily_orders_late", "run_first_orders",
+           "run_paid_orders", "paid_orders"]

@@ -61,16 +61,17 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, work: Workspace, span:
         f"row long, doc_id {ids}, text_key long, n_words long, "
         "place int, print long, before array<long>, after array<long>"))
 
-    other = known.select("print", "item_id", F.abs("size").alias("size"),
-                         F.when(F.col("size") < 0, 0).otherwise(margin).alias("needed"),
-                         F.col("before").alias("before2"), F.col("after").alias("after2"))
+    # a passage that an item repeats, or that many items share, is one row
+    other = known.groupBy("print", "size", "before", "after").agg(F.collect_set("item_id").alias("items")).select(
+        "print", "items", F.abs("size").alias("size"), F.when(F.col("size") < 0, 0).otherwise(margin).alias("needed"),
+        F.col("before").alias("before2"), F.col("after").alias("after2"))
     hits = (found.where(F.col("print").isNotNull()).join(other, "print")
             .withColumn("left", _common("before", "before2")).withColumn("right", _common("after", "after2"))
             .where(F.col("left") + F.col("right") >= F.col("needed")))
     places = F.sequence(F.col("place") - F.col("left"), F.col("place") + F.col("size") + F.col("right") - 1)
     merged = hits.groupBy("row").agg(F.collect_set(places).alias("places"),
-                                     F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    counted = merged.select("row", "item_ids",
+                                     F.collect_set("items").alias("item_sets"))
+    counted = merged.select("row", F.sort_array(F.array_distinct(F.flatten("item_sets"))).alias("item_ids"),
                             F.size(F.array_distinct(F.flatten("places"))).cast("long").alias("n_hit"))
     return (found.where(F.col("print").isNull()).select("row", "doc_id", "text_key", "n_words")
             .join(counted, "row", "left")

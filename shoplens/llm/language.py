@@ -10,13 +10,11 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
 UNKNOWN = "und"
-#: Texts of fewer bytes get the slower, finer compression: few matches decide them.
-SHORT_TEXT = 2048
-#: Texts of fewer bytes have too few words to reject them by their score.
-TINY_TEXT = 32
-#: Clean held-out documents score above this, gibberish and unknown languages mostly below.
+#: Texts are compressed in pieces of this many bytes, so that their length doesn't change what a sample saves.
+PIECE = 1024
+LEVEL = 12
+#: Clean held-out documents save a larger share than this, gibberish and unknown languages mostly a smaller one.
 LEAST_SCORE = 0.03
-LEVELS = {"short": 12, "long": 5}
 
 
 def language_samples(labelled: DataFrame, texts_per_language: int = 96, excerpt: int = 1024) -> list[tuple[str, str]]:
@@ -40,65 +38,61 @@ def language_samples(labelled: DataFrame, texts_per_language: int = 96, excerpt:
 
 
 def classifier(samples: list[tuple[str, str]]):
-    """A function from a text to ``(language, score)``.
+    """A function from a text to ``(language, score, size)``.
 
     Each language's sample becomes a raw-content dictionary.  The language whose
-    dictionary compresses the text best wins; ties go to the more frequent one.
-    The score is the share of bytes saved against the runner-up, 0 for a tie
-    and 1 if there is only one language.
+    dictionary compresses the text's pieces best wins; ties go to the more
+    frequent one.  The score is the share of bytes saved against the runner-up,
+    whose ``size`` comes with it: 0 for a tie and 1 if there is only one language.
     """
-    compressors: dict[str, list] = {size: [] for size in LEVELS}
-    for size, level in LEVELS.items():
-        for lang, sample in samples:
-            content = sample.lower().encode()
-            settings = zstandard.ZstdCompressionParameters.from_level(
-                level, dict_size=len(content), write_content_size=False, write_dict_id=False)
-            dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            dictionary.precompute_compress(compression_params=settings)
-            compressors[size].append((lang, zstandard.ZstdCompressor(
-                dict_data=dictionary, compression_params=settings)))
-
-    def classify(text: str) -> tuple[str, float]:
+    compressors = []
+    for lang, sample in samples:
+        content = sample.lower().encode()
+        settings = zstandard.ZstdCompressionParameters.from_level(
+            LEVEL, dict_size=len(content), write_content_size=False, write_dict_id=False)
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        compressors.append((lang, zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)))
+
+    def classify(text: str) -> tuple[str, float, int]:
         raw = text.lower().encode()
-        sized = sorted(((len(c.compress(raw)), place, lang) for place, (lang, c)
-                        in enumerate(compressors["short" if len(raw) < SHORT_TEXT else "long"])))
+        pieces = [raw[i:i + PIECE] for i in range(0, len(raw), PIECE)]
+        sized = sorted((sum(len(c.compress(piece)) for piece in pieces), place, lang)
+                       for place, (lang, c) in enumerate(compressors))
         if len(sized) == 1:
-            return sized[0][2], 1.0
-        return sized[0][2], 1 - sized[0][0] / sized[1][0]
+            return sized[0][2], 1.0, sized[0][0]
+        return sized[0][2], 1 - sized[0][0] / sized[1][0], sized[1][0]
 
     return classify
 
 
 def detect_language(text: Column, samples: list[tuple[str, str]]) -> Column:
-    """Column ``struct<lang, score>`` for a text column.
+    """Column ``struct<lang, score, size>`` for a text column (see :func:`classifier`).
 
     ``und`` with score 0 stands for a null text, one without any letter, or no
     known language at all.
     """
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, size long")
     def detect(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         classify = classifier(samples) if samples else None
         for texts in parts:
-            found = [(UNKNOWN, 0.0) if t is None or classify is None else classify(t) for t in texts]
-            yield pd.DataFrame(found, columns=["lang", "score"])
+            found = [(UNKNOWN, 0.0, 0) if t is None or classify is None else classify(t) for t in texts]
+            yield pd.DataFrame(found, columns=["lang", "score", "size"])
 
     return detect(F.when(text.rlike(r"\p{L}"), text))
 
 
 def keep_known_languages(docs: DataFrame, samples: list[tuple[str, str]],
                          least_score: float = LEAST_SCORE) -> DataFrame:
-    """Documents whose language is found with a score above ``least_score``, or that are too short to tell.
+    """Documents whose language is found with a score above ``least_score``.
 
     Texts without letters go, and so do gibberish, languages without a sample
     and evenly mixed texts, which several samples compress about equally well.
-    A sample saves a limited number of bytes, so above :data:`SHORT_TEXT` bytes
-    the score that is asked for falls with the length, at most to a quarter.
-    Texts under :data:`TINY_TEXT` bytes with a letter stay.  All columns stay
-    as they are.
+    Compressed sizes are whole bytes, so a difference of one more byte is
+    granted; it decides only for texts of a few words.  All columns stay as
+    they are, and repeated rows are judged alike.
     """
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))
     found = rows.withColumn("found", detect_language(F.col("row.text"), samples))
-    size = F.octet_length("row.text")
-    asked = least_score * F.greatest(F.lit(0.25), F.least(F.lit(1.0), SHORT_TEXT / size))
-    clear = (size < TINY_TEXT) | (F.col("found.score") > asked)
-    return found.where((F.col("found.lang") != UNKNOWN) & clear).select("row.*")
+    saved = F.col("found.score") * F.col("found.size") + 1
+    return found.where((F.col("found.lang") != UNKNOWN) & (saved > least_score * F.col("found.size"))).select("row.*")

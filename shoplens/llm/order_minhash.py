@@ -8,14 +8,19 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import StringType
 from pyspark.sql.window import Window
 
 #: Bits of the packed sort keys: place in the text, and hash above it.
 PLACE_BITS = 26
 PLACE_MASK = (1 << PLACE_BITS) - 1
 
-#: A whole word of up to 12 characters, or 6 characters from any place in a longer run.
-WORD = r"(?=((?<!\S)\S{1,12}+(?!\S)|\S{6}))(?:(?<!\S)\S{1,12}+(?!\S)|\S)"
+#: Letters of scripts written without spaces, each of which counts as a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+
+#: A run of letters and digits, a letter of those scripts, or a run of other signs.
+WORD = (rf"[A-Za-z0-9]++(?![\p{{L}}\p{{M}}\p{{N}}])|[{UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]++"
+        r"|[^\s\p{L}\p{M}\p{N}]++")
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -30,10 +35,9 @@ def _long(value: int) -> Column:
 def order_minhash(text: Column, gram: int = 2) -> Column:
     """Fingerprint of a whole text: an array of 64 numbers below 2**32.
 
-    Words are runs without white space; longer runs than 12 characters give a
-    piece of 6 characters from every position, so that text without spaces is
-    compared at any offset.  ``gram`` neighbours form a k-mer; a text of fewer
-    is one k-mer.  The n-th occurrence of a k-mer gets a hash of its own.
+    Words are runs of letters and digits and runs of other signs; in scripts
+    without spaces each letter is a word, so that such texts are compared at any
+    offset.  ``gram`` neighbours form a k-mer; a text of fewer is one k-mer.  The n-th occurrence of a k-mer gets a hash of its own.
 
     Each number is a selection of its own: the two k-mers whose hashes follow
     next on one of 64 starting points, which are spread evenly over the circle
@@ -91,7 +95,7 @@ def order_minhash(text: Column, gram: int = 2) -> Column:
             F.slice(ring, 1, F.size(ring) - 1), lambda key, i: starts(ring, key, i)), lambda n: n.isNotNull())))
 
     halves = F.array(*(F.lit(1 << b) for b in reversed(range(PLACE_BITS))))
-    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(1))
+    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
     none = F.array().cast("array<long>")
     return F.coalesce(_let(words, lambda found: F.when(F.size(found) > 0, _let(
         F.sort_array(hashed(found)), lambda keys: _let(F.sort_array(numbered(keys)), selections)))), none)
@@ -115,9 +119,14 @@ def with_following(docs: DataFrame, add: Callable[[DataFrame, Window], DataFrame
     of ids.  The first document of each range also joins the range before it as
     a guest that ``add`` sees and that is left out afterwards, and the very
     first one joins the last range, so no window spans the corpus.  Null ids
-    sort first; documents of one id are ordered by their texts' hash.
+    sort first; documents of one id are ordered by their texts' hash.  Text ids
+    are dealt by the number that their first seven bytes form.
     """
-    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)).cast("long"))
+    number = F.col("doc_id").cast("long")
+    if isinstance(docs.schema["doc_id"].dataType, StringType):
+        begin = F.substring(F.col("doc_id").cast("binary"), 1, 7)
+        number = F.conv(F.rpad(F.hex(begin), 14, "0"), 16, 10).cast("long")
+    order = F.coalesce(number, F.lit(-(1 << 63)).cast("long"))
     rows = docs.select("doc_id", "text", order.alias("place"))
     shares = [i / ranges for i in range(1, ranges)] or [0.0]
     cuts = docs.select(order.alias("place")).agg(
@@ -137,7 +146,7 @@ def with_following(docs: DataFrame, add: Callable[[DataFrame, Window], DataFrame
     own = F.array(F.struct(F.col("range").alias("range"), F.lit(False).alias("guest")))
     dealt = (rows.withColumn("range", found).withColumn("tie", F.xxhash64("text"))
              .select("doc_id", "text", "place", "tie", F.inline(F.coalesce(guests, own))))
-    window = Window.partitionBy("range").orderBy("guest", "place", "tie")
+    window = Window.partitionBy("range").orderBy("guest", "place", "doc_id", "tie")
     return add(dealt, window).where(~F.col("guest")).drop("place", "tie", "range", "guest")
 
 

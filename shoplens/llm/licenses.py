@@ -72,6 +72,7 @@ LICENSES = [
     ("odbl-1", "odbl 1 0", "open (data commons open )?database licen[cs]e", "database"),
     ("odc-by-1", "odc by 1 0", "open data commons attribution licen[cs]e", "open data"),
     ("cc0", "cc0", "cc0 1 0", "cc0"),
+    ("cc-by", "cc by [1-4] 0", "cc by [1-4] 0", "cc by"),
     ("pddl-1", "pddl 1 0", "public domain dedication and licen[cs]e", "dedication"),
 ]
 
@@ -95,10 +96,11 @@ FORMS = [
     (0.6, "", "{name}"),
 ]
 
-#: Up to 250 words between two parts of a licence's text.
-FAR = "( [^ ]+){1,250}?"
 _MIT = "permission is hereby granted free of charge( to any person obtaining a copy)?"
 _BSD = "redistribution and use in source and binary forms"
+
+#: Any words between two parts of a licence's text, but not the start of another one.
+FAR = "(?:(?! permission is hereby granted| redistribution and use in)[^\n])*?"
 _ENDORSE = "endorse or promote products derived from this software"
 _ISC = "permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted"
 _FSF = "licen[cs]e as published by the free software foundation( either)? version"
@@ -153,6 +155,9 @@ WORDINGS = [
     ("openssl", "this product includes software developed by the openssl project", "includes software", "openssl project"),
 ]
 
+#: A name of ordinary words: it counts only where a sentence states a licence, as do "cc by" and "cc 0".
+ORDINARY = "ruby licen[cs]e"
+
 #: Phrases that are always reported, whatever else is found around them.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
@@ -179,9 +184,11 @@ def license_signatures(phrases: dict[str, str] = PHRASES) -> list[Signature]:
 
     licenses = LICENSES + [(label, f"{prefix} {short}", f"{prefix} ({short}|{long})", prefix)
                            for label, short, long in COMMONS for prefix in ("cc", "creative commons")]
+    unclear = {ORDINARY, *(f"cc ({short}|{long})" for _, short, long in COMMONS if " " not in short)}
     rules = [Signature(label, form.format(identifier=f"({identifier})", name=f"({name})"),
                        parts(form, clue, identifier, name, keyword), confidence)
-             for confidence, clue, form in FORMS for label, identifier, name, keyword in licenses]
+             for confidence, clue, form in FORMS for label, identifier, name, keyword in licenses
+             if form != "{name}" or name not in unclear]
     return wordings + rules + [Signature(label, phrase, (phrase, ""), 0.7, True) for phrase, label in phrases.items()]
 
 

@@ -4,14 +4,13 @@ import re
 
 import pytest
 
-from shoplens.llm.licenses import find_licenses, license_signatures
+from shoplens.llm.licenses import FAR, find_licenses, license_signatures
 from shoplens.sources.workspace import Workspace
 
 
 def example(pattern: str, choice: int) -> str:
     """A text that fits a signature, without optional parts; ``choice`` takes the first or last alternative."""
-    text = pattern.replace("( [^ ]+)", " word")
-    text = re.sub(r"\{(\d+),\d+\}\??", "", text).replace("[a-z]*", "")
+    text = pattern.replace(FAR, " word").replace("[a-z]*", "")
     text = re.sub(r"\[(.)[^]]*\]\??", r"\1", text)
     while "(" in text:
         text = re.sub(r"\(([^()]*)\)(\??)", lambda m: "" if m[2] else m[1].split("|")[choice], text, count=1)
@@ -75,3 +74,15 @@ def test_licence_texts_that_do_not_name_the_licence(labels):
     found = labels([text for text, _ in EXCERPTS])
     assert [(text, f) for (text, label), f in zip(EXCERPTS, found) if label not in f] == []
     assert all(f == {label} for (_, label), f in zip(EXCERPTS, found) if not label.startswith(("gpl", "lgpl")))
+
+
+def test_look_alikes_are_no_licences(labels):
+    texts = ["int cc = 0;", "CC: By the way", "the ruby licence of 1890", "CC-Zero is a band"]
+    assert labels(texts) == [set()] * len(texts)
+    assert labels(["released under CC0", "CC BY 4.0", "distributed under the Ruby License"]) == [{"cc0"}, {"cc-by"}, {"ruby"}]
+
+
+def test_parts_of_a_licence_text_at_any_distance(labels):
+    gap = " clause" * 60_000
+    assert labels([BSD + gap + " " + NEITHER, BSD + gap[:1700] + " " + NEITHER]) == [{"bsd-3"}] * 2
+    assert labels([BSD + gap[:70] + ". " + BSD + NEITHER]) == [{"bsd", "bsd-3"}]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,12 +25,25 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+def is_wordwise(settings: dict) -> bool:
+    """Whether a tokenizer lower-cases, drops white space and splits letters from punctuation.
+
+    Then the words between spaces never influence each other's ids.
+    """
+    normal, split = settings.get("normalizer") or {}, settings.get("pre_tokenizer") or {}
+    steps = split.get("pretokenizers", [])
+    return ([n["type"] for n in normal.get("normalizers", [])] == ["NFC", "Replace", "Lowercase"]
+            and [s["type"] for s in steps] == ["Split", "ByteLevel"]
+            and steps[0]["behavior"] == "Removed" and steps[0]["invert"] and not steps[1]["add_prefix_space"]
+            and steps[0]["pattern"].get("Regex", "").endswith(r"[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"))
+
+
 class WordIds(dict):
-    """Ids of space-separated chunks as little-endian 32-bit words, encoded once each.
+    """Ids of texts as little-endian 32-bit words.
 
-    Made for byte-level tokenizers that lower-case, drop white space and split
-    letters from punctuation, so that chunks never influence each other.  Latin
-    words go straight to the model; everything else takes the whole tokenizer.
+    With a tokenizer that :func:`is_wordwise`, each space-separated chunk is
+    encoded once.  Latin words go straight to the model; everything else takes
+    the whole tokenizer.  Other tokenizers get every text as a whole.
     A full generation of words is kept aside while the next one fills; words
     that come up again move over, the others are forgotten.
     """
@@ -38,6 +52,7 @@ class WordIds(dict):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._model = self._tokenizer.model
+        self._wordwise = is_wordwise(json.loads(tokenizer))
         self._letters = _byte_letters()
         self._aside: dict[str, bytes] = {}
 
@@ -73,6 +88,8 @@ class WordIds(dict):
         return np.fromiter(ids, dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
+        if not self._wordwise:
+            return self._encode(text)
         return b"".join(map(self.__getitem__, text.split(" ")))
 
 
@@ -88,30 +105,34 @@ def piece_lengths(tokens: int, longest: int) -> list[int]:
     return [longest] * (tokens // longest) + [1 << b for b in reversed(range(rest.bit_length())) if rest >> b & 1]
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id: int = 1) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id: int = 1,
+                   batch_tokens: int = 65_536) -> DataFrame:
     """Cut every document's tokens into sequences whose lengths are powers of two.
 
     ``docs`` has ``doc_id, text``; ``tokenizer`` is the JSON text of a tokenizer
-    as :class:`WordIds` describes it; ``longest`` is a power of two.  ``end_id``
-    closes each document, so a null or empty text gives one sequence of one id.
+    file; ``longest`` and ``batch_tokens`` are powers of two.  ``end_id`` closes
+    each document, so a null or empty text gives one sequence of one id.
+    Repeated rows are packed each.
 
     Returns a row per sequence: ``doc_id, start`` (ids of the document before
-    it), ``length, ids`` (little-endian 32-bit), ``doc_tokens, sequence_id``
-    and ``offset``.  A sequence holds one piece, so ``offset`` is always 0, no
-    sequence crosses documents and none needs padding: a batch takes sequences
-    of one ``length``.  Each document is packed where it is read, without a
-    shuffle.
+    it), ``length, ids`` (little-endian 32-bit), ``doc_tokens, sequence_id,
+    offset`` and ``batch_id``.  A sequence holds one piece, so ``offset`` is
+    always 0, no sequence crosses documents and none needs padding.  Sequences
+    of equal length share a bucket, which is cut into batches of
+    ``batch_tokens`` ids; only a task's last batch of each length is smaller.
+    Each document is packed where it is read, without a shuffle.
     """
-    if longest & (longest - 1) or longest < 1:
-        raise ValueError("longest must be a power of two")
+    if longest & (longest - 1) or longest < 1 or batch_tokens % longest:
+        raise ValueError("longest must be a power of two, and batch_tokens a multiple of it")
     ids_type = docs.schema["doc_id"].dataType.simpleString()
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_ids(tokenizer)
-        sequence = TaskContext.get().partitionId() << 40
+        sequence = batch_id = TaskContext.get().partitionId() << 40
+        buckets: dict[int, tuple[int, int]] = {}  # the open batch of each length and the ids it has room for
         for batch in batches:
-            docs_at, starts, lengths, totals, pieces = [], [], [], [], []
+            docs_at, starts, lengths, totals, pieces, batch_ids = [], [], [], [], [], []
             for doc, text in enumerate(batch.column(1)):
                 ids = words.encode(text.as_py() or "") + end
                 total, start = len(ids) // 4, 0
@@ -122,14 +143,21 @@ def pack_documents(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id:
                     totals.append(total)
                     pieces.append(ids[4 * start:4 * (start + length)])
                     start += length
+                    number, room = buckets.get(length, (0, 0))
+                    if not room:
+                        number, room = batch_id, batch_tokens
+                        batch_id += 1
+                    buckets[length] = number, room - length
+                    batch_ids.append(number)
             count = len(pieces)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(docs_at, pa.int64())), pa.array(starts, pa.int64()),
                  pa.array(lengths, pa.int64()), pa.array(pieces, pa.binary()), pa.array(totals, pa.int64()),
-                 pa.array(np.arange(sequence, sequence + count)), pa.array(np.zeros(count, dtype=np.int64))],
-                ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+                 pa.array(np.arange(sequence, sequence + count)), pa.array(np.zeros(count, dtype=np.int64)),
+                 pa.array(batch_ids, pa.int64())],
+                ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "batch_id"])
             sequence += count
 
     return docs.select("doc_id", "text").mapInArrow(
         pack, f"doc_id {ids_type}, start long, length long, ids binary, doc_tokens long, "
-              "sequence_id long, offset long")
+              "sequence_id long, offset long, batch_id long")

@@ -123,7 +123,7 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents as token sequences of power-of-two lengths up to 2048."""
     pieces = packing.pack_documents(read_table(spark, base_dir, "documents"), tokenizer_json())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
-                         "sequence_id", "offset")
+                         "sequence_id", "offset", "batch_id")
 
 
 def license_statements(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -84,6 +84,17 @@ def word_shape(word: str) -> str:
     return re.sub(r"[0-9]+", run, re.sub(r"[^\W\d_]+", "a", word))
 
 
+def word_before(text: str, place: int) -> str:
+    """The whole word that ends at ``place`` or before the white space ahead of it; empty if there is none."""
+    end = place
+    while end and text[end - 1].isspace():
+        end -= 1
+    start = end
+    while start and not text[start - 1].isspace():
+        start -= 1
+    return text[start:end]
+
+
 def _chains(text: str) -> list[tuple[list[list[str]], list[tuple[int, int]]]]:
     """Runs of neighbouring words that can be personal data: features and places of their words.
 
@@ -97,9 +108,9 @@ def _chains(text: str) -> list[tuple[list[list[str]], list[tuple[int, int]]]]:
         start = match.start() + match[0].index(core)
         spot = (start, start + len(core))
         if last is None or text[last:start].strip(" .,;:!?\"'<>[]{}*#$%&|"):
-            before = text[max(0, start - 24):start].lower().split()[-1:]
+            before = word_before(text, start).lower()
             chains.append(([], []))
-            previous = f"after {before[0].strip('.,:;')}" if before else "start"
+            previous = f"after {before.strip('.,:;')}" if before else "start"
         shape = word_shape(core)
         chains[-1][0].append(["any", shape, f"{previous} {shape}" if previous.startswith("<") else previous])
         chains[-1][1].append(spot)

@@ -94,7 +94,7 @@ def _scan(rows: DataFrame, vectors: np.ndarray, anchor: np.ndarray, ids: np.ndar
         for batch in batches if len(anchor) else ():
             for start in range(0, len(batch), ROWS):
                 part = batch.slice(start, ROWS)
-                own, label = part.column(0).to_numpy(zero_copy_only=False), part.column(1).to_numpy(zero_copy_only=False)
+                own, label = (part.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
                 there = matrix(part.column(2))
                 summaries = [_summary(there, length) for length in SEGMENTS]
                 for begin in range(0, len(anchor), ROWS):

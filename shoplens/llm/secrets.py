@@ -12,8 +12,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-#: A candidate: at least 16 characters of the alphabets that keys are written in, with a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
+#: A candidate: at least 8 characters of the alphabets that keys are written in, with a digit or a capital inside.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9]|[A-Za-z+/_-]*?[a-z][A-Z])[A-Za-z0-9+/_-]{8,}+={0,2}"
+
+#: What every text with a candidate has: a digit, or a capital after a small letter.
+CLUE = "[0-9]|[a-z][A-Z]"
 
 #: How many characters of a word still count as near a candidate behind them.
 NEAR = 64
@@ -53,7 +56,7 @@ def candidates(docs: DataFrame, keep: list[str]) -> DataFrame:
     ``before`` ends with what the word has directly before the candidate, such
     as ``api_key="``, after the end of the three words ahead.
     """
-    found = docs.where(F.col("text").rlike("[0-9]") & F.col("text").rlike(CANDIDATE))
+    found = docs.where(F.col("text").rlike(CLUE) & F.col("text").rlike(CANDIDATE))
     words = F.split("text", r"\s+")
 
     def nearest(text: Column) -> Column:
@@ -76,7 +79,7 @@ def candidates(docs: DataFrame, keep: list[str]) -> DataFrame:
             F.concat_ws(" ", p["ahead"], named(p["gaps"], p["hits"], i)).alias("before")))))
 
     listed = F.transform(F.array(words), lambda all_words: F.flatten(F.filter(F.transform(
-        all_words, lambda word, i: F.when((F.length(word) >= 16) & word.rlike(CANDIDATE), in_word(word, i, all_words))),
+        all_words, lambda word, i: F.when((F.length(word) >= 8) & word.rlike(CANDIDATE), in_word(word, i, all_words))),
         lambda rows: rows.isNotNull())))[0]
     return found.select(*keep, F.coalesce("source", F.lit("")).alias("path"), F.inline(listed))
 
@@ -109,8 +112,8 @@ def made_up_findings(spark: SparkSession, rows: int = 3000) -> DataFrame:
 
     All strings are made up from hashes of row numbers; none is a real
     credential.  A third are keys near words like "token"; the others are what
-    scanners wrongly report: digests, identifiers, paths, long numbers,
-    placeholders, and keys in test folders.
+    scanners wrongly report: digests, identifiers, dates, long numbers and
+    placeholders.  A key in a test folder or a guide is still a key.
     """
     seed = F.col("id").cast("string")
     sha, md5 = F.sha1(seed), F.md5(seed)
@@ -118,9 +121,13 @@ def made_up_findings(spark: SparkSession, rows: int = 3000) -> DataFrame:
     pick = lambda values, salt: F.get(F.array(*map(F.lit, values)),
                                       F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(values))).cast("int"))
     part = lambda salt: pick(DICTIONARY, salt)
+    letters = F.translate(base64, "0123456789", "kQzXvJwRbT")
+    short = F.concat(part("g"), F.pmod(F.xxhash64("id"), F.lit(100)).cast("string"), F.substring(letters, 1, 5))
+    phrase = F.concat(part("g"), F.pmod(F.xxhash64("id"), F.lit(10)).cast("string"), part("h"))
     key = F.get(F.array(sha, md5, base64, F.concat(F.lit("ghp_"), F.substring(base64, 1, 36)),
-                        F.concat(F.lit("AKIA"), F.upper(F.substring(F.base64(F.unhex(sha)), 1, 16)))),
-                F.pmod(F.xxhash64("id"), F.lit(5)).cast("int"))
+                        F.concat(F.lit("AKIA"), F.upper(F.substring(F.base64(F.unhex(sha)), 1, 16))),
+                        F.substring(letters, 1, 26), F.substring(base64, 1, 12), short, F.lower(short), phrase, phrase),
+                F.pmod(F.xxhash64("id"), F.lit(11)).cast("int"))
     key = F.translate(key, "+/=", "xyz")
     uuid = F.concat_ws("-", *(F.substring(md5, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))))
     secret_before = F.concat_ws(" ", part("a"), pick(
@@ -133,16 +140,22 @@ def made_up_findings(spark: SparkSession, rows: int = 3000) -> DataFrame:
         ["tests/data.py", "examples/run.sh", "fixtures/a.json", "docs/intro.md"], "p")
     name = F.concat_ws("_", part("d"), part("e"), part("f"), F.pmod("id", F.lit(1000)).cast("string"))
     number = F.translate(F.substring(sha, 1, 16), "abcdef", "012345")
-    filler = F.concat(F.lit("your_api_key_"), F.repeat(F.lit("x"), 12), F.lit("1"))
+    filler = F.concat(pick(["your_api_key_", "my-secret-", "example_token_", "changeme"], "x"),
+                      F.repeat(pick(["x", "0", "1234"], "y"), 3), F.lit("1"))
+    day = F.concat_ws("-", F.lit("2024"), F.substring(number, 1, 2), F.substring(number, 3, 2))
+    surname = F.concat(pick(["Mc", "Mac", "De", "Van"], "v"), F.initcap(
+        F.translate(F.substring(letters, 1, 6), "kQzXvJwRbT", "aeioualnrs")))
+    camel = F.concat(part("d"), F.initcap(part("e")), F.initcap(part("f")))
     kinds = [(key, secret_before, real, 1), (key, secret_before, real, 1), (key, secret_before, real, 1),
              (F.get(F.array(sha, md5, uuid), F.pmod("id", F.lit(3)).cast("int")), digest_before, real, 0),
              (name, plain_before, real, 0), (name, secret_before, real, 0), (number, plain_before, real, 0),
-             (filler, secret_before, real, 0), (key, secret_before, trial, 0)]
+             (filler, secret_before, real, 0), (filler, secret_before, trial, 0), (key, secret_before, trial, 1),
+             (day, plain_before, real, 0), (surname, plain_before, real, 0), (camel, plain_before, real, 0), (camel, secret_before, real, 0)]
     options = F.array(*(F.struct(c.alias("candidate"), b.alias("before"), p.alias("path"),
                                  F.lit(float(y)).alias("label")) for c, b, p, y in kinds))
     chosen = F.get(options, F.pmod(F.xxhash64("id", F.lit("kind")), F.lit(len(kinds))).cast("int"))
     return (spark.range(0, rows, 1, 4).select(chosen.alias("row")).select("row.*")
-            .where(F.length("candidate") >= 16))
+            .where(F.length("candidate") >= 8))
 
 
 def train_secret_model(findings: DataFrame, trees: int = 30, depth: int = 7) -> PipelineModel:
@@ -172,7 +185,7 @@ def redact_secrets(docs: DataFrame, model: PipelineModel, mark: str = "[secret]"
 
     Only documents with candidates are joined with their findings.
     """
-    suspect = F.coalesce(F.col("text").rlike("[0-9]") & F.col("text").rlike(CANDIDATE), F.lit(False))
+    suspect = F.coalesce(F.col("text").rlike(CLUE) & F.col("text").rlike(CANDIDATE), F.lit(False))
     found = (find_secrets(docs.select(F.xxhash64("text").alias("key"), "text", "source"), model, ("key",))
              .where("is_secret").groupBy("key").agg(F.collect_set("candidate").alias("secrets")))
     longest_first = F.array_sort(F.col("secrets"), lambda a, b: F.length(b) - F.length(a))

@@ -11,6 +11,9 @@ from shoplens.schema import RAW_SCHEMAS
 #: Tables whose CSV file has another name than the table.
 CSV_NAMES = {"shop_orders": "orders"}
 
+#: Tables with free text, whose fields may hold line breaks.  Only their files are read whole, by one task each.
+FREE_TEXT = {"customers", "products", "suppliers", "categories", "product_reviews"}
+
 
 def table_path(base_dir: str, name: str, suffix: str = ".parquet") -> str:
     """Location of one raw table: ``<base_dir>/<name>.parquet`` (file or folder)."""
@@ -25,10 +28,11 @@ def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_csv_fields(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """All fields of one CSV export as text, by the names in its header; empty fields are null.
 
-    Fields may be quoted and then hold commas, line breaks and doubled quotes.
+    Fields may be quoted and then hold commas, doubled quotes and, in the tables
+    of :data:`FREE_TEXT`, line breaks.  Spark splits the other files over tasks.
     """
     path = table_path(base_dir, CSV_NAMES.get(name, name), ".csv")
-    fields = spark.read.csv(path, header=True, multiLine=True, escape='"')
+    fields = spark.read.csv(path, header=True, multiLine=name in FREE_TEXT, escape='"')
     return fields.select(*(F.nullif(F.col(c), F.lit("")).alias(c) for c in fields.columns))
 
 

@@ -9,7 +9,7 @@ from shoplens.functions.columns import utc_date
 from shoplens.schema import RAW_SCHEMAS
 from shoplens.sources.conform import type_columns
 from shoplens.sources.snapshots import SnapshotStore
-from shoplens.streaming.feed import read_order_stream, run_batches
+from shoplens.streaming.feed import KEPT_SNAPSHOTS, read_order_stream, run_batches
 
 #: Longest way of an order or a payment into the feed, and longest time between the two, in days.
 LATE_DAYS, APART_DAYS = 60, 30
@@ -25,7 +25,7 @@ def run_first_orders(spark: SparkSession, source_dir: str, first_dir: str, store
     forgotten, as their later versions land too late to count.  ``how`` takes the
     options of :func:`~shoplens.streaming.feed.run_batches`.
     """
-    store = SnapshotStore(spark, store_dir)
+    store = SnapshotStore(spark, store_dir, keep=KEPT_SNAPSHOTS)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         first = batch.groupBy("order_id").agg(

@@ -16,6 +16,10 @@ from shoplens.sources.workspace import Workspace
 
 #: Most fingerprints in one stored block of bit planes.
 BLOCK = 2048
+#: Mean number of fingerprints that may share a key before longer keys are used.
+MEAN_RUN = 64
+#: Blocks of one key that are compared with as many others by one task.
+GROUP = 8
 #: Runs of equal keys up to this length are compared pair by pair in one batch.
 SHORT_RUN = 64
 
@@ -61,7 +65,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4, id_col: str = "doc_id",
 
 
 def near_duplicate_groups(prints: DataFrame, work: Workspace, radius: int = 4,
-                          blocks: int = 6) -> DataFrame:
+                          parts: int | None = None) -> DataFrame:
     """Add ``component_id``, the smallest doc_id reachable over near fingerprints, and ``root``.
 
     ``prints`` are stored rows of :func:`fingerprints`.  Two fingerprints are
@@ -70,13 +74,15 @@ def near_duplicate_groups(prints: DataFrame, work: Workspace, radius: int = 4,
     group; a group of null ids only has a null ``component_id``.  ``root``, the
     group's smallest fingerprint, tells such groups apart.
 
-    The 64 bits are cut into ``blocks`` parts.  A linked pair agrees on at least
-    ``blocks - radius`` of them, so it shares one of the keys made from that
-    many parts, and only fingerprints with a common key are compared.  More
-    parts give longer keys and smaller runs for larger corpora.
+    The 64 bits are cut into ``parts``.  A linked pair agrees on all but ``radius``
+    of them, so it shares one of the keys made from that many parts, and only
+    fingerprints with a common key are compared.  By default their number
+    follows from the number of fingerprints (:func:`key_parts`); the groups are
+    the same for any number of parts.
     """
     each = work.store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(_links(each, work, radius, blocks), work)
+    parts = parts or key_parts(each.count(), radius)
+    roots = connected_components(_links(each, work, radius, parts), work)
     members = work.store(each.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
                          .withColumn("root", F.coalesce("root", "fingerprint")))
     names = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
@@ -85,6 +91,15 @@ def near_duplicate_groups(prints: DataFrame, work: Workspace, radius: int = 4,
             .select("doc_id", "text_key", "fingerprint", "component_id", "root"))
 
 
+def key_parts(count: int, radius: int, mean_run: int = MEAN_RUN) -> int:
+    """The least number of parts whose keys are shared by at most ``mean_run`` of ``count`` random fingerprints.
+
+    More parts give longer keys and smaller runs, but more keys for each fingerprint.
+    """
+    return next(parts for parts in range(radius + 2, 65)
+                if count >> 64 * (parts - radius) // parts <= mean_run or parts == 2 * radius + 2)
+
+
 def _keys(fingerprint: Column, radius: int, blocks: int) -> Column:
     """One long for each choice of ``blocks - radius`` parts: the choice's number and the parts' bits."""
     bounds = [round(i * 64 / blocks) for i in range(blocks + 1)]
@@ -105,7 +120,9 @@ def _links(each: DataFrame, work: Workspace, radius: int, blocks: int) -> DataFr
     Rows are range-partitioned by key and fingerprint, so the many fingerprints
     of one hot key spread over partitions.  Runs that lie inside a partition are
     compared there; longer or cut ones are stored as blocks, and the blocks of a
-    key are joined with each other.
+    key are joined with each other.  A hot key's blocks are dealt into groups of
+    about eight, and each pair of groups has a join key of its own, so that its
+    comparisons spread over tasks.
     """
     ordered = (each.select(_keys(F.col("fingerprint"), radius, blocks).alias("key"), "fingerprint")
                .repartitionByRange("key", "fingerprint").sortWithinPartitions("key", "fingerprint"))
@@ -113,8 +130,14 @@ def _links(each: DataFrame, work: Workspace, radius: int, blocks: int) -> DataFr
                                           "a long, b long, key long, block binary"))
     open_blocks = (found.where(F.col("block").isNotNull())
                    .select("key", "block", F.xxhash64("block").alias("number")))
-    other = open_blocks.select("key", F.col("block").alias("block2"), F.col("number").alias("number2"))
-    across = (open_blocks.join(other, "key").where(F.col("number") <= F.col("number2"))
+    groups = F.ceil(F.count("*") / GROUP).alias("groups")
+    dealt = (open_blocks.join(open_blocks.groupBy("key").agg(groups), "key")
+             .withColumn("group", F.pmod("number", "groups")))
+    first = dealt.select("key", F.col("group").alias("i"), F.explode(F.sequence("group", F.col("groups") - 1)).alias("j"),
+                         "block", "number")
+    second = dealt.select("key", F.explode(F.sequence(F.lit(0).cast("long"), "group")).alias("i"),
+                          F.col("group").alias("j"), F.col("block").alias("block2"), F.col("number").alias("number2"))
+    across = (first.join(second, ["key", "i", "j"]).where((F.col("i") < F.col("j")) | (F.col("number") <= F.col("number2")))
               .select("block", "block2")
               .mapInArrow(lambda batches: _compare_blocks(batches, radius), "a long, b long"))
     return found.where(F.col("block").isNull()).select("a", "b").unionByName(across)

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 
 
+#: Parts of a block that are numbered on their own.
+NUMBERED_PARTS = 64
+
+
 @dataclass(frozen=True)
 class Transfer:
     source: int
@@ -113,11 +117,15 @@ def reshard(rows: DataFrame, shards: int, blocks_per_shard: int = 1024) -> tuple
     columns, and gives the same rows each time it is read.  Each old shard is
     cut into ``blocks_per_shard`` blocks by a hash of the row; whole blocks
     move, so rows of one block stay together and the driver only sees the
-    blocks' sizes.  Returns the rows with ``shard, slot, moved`` added, and the
+    blocks' sizes.  Slots are counted in smaller parts of the blocks, and each
+    part starts where the one before it ends, so that no task sorts a whole
+    block of a dominant shard.  Returns the rows with ``shard, slot, moved`` added, and the
     numbers of the shards that gain or lose rows.
     """
-    columns = [c for c in rows.columns if c not in ("block", "shard", "slot", "moved")]
-    cut = rows.select(*columns, F.pmod(F.xxhash64(*columns), F.lit(blocks_per_shard)).cast("int").alias("block"))
+    columns = [c for c in rows.columns if c not in ("block", "part", "shard", "slot", "moved")]
+    place = F.pmod(F.xxhash64(*columns), F.lit(blocks_per_shard * NUMBERED_PARTS))
+    cut = rows.select(*columns, F.pmod(place, F.lit(blocks_per_shard)).cast("int").alias("block"),
+                      F.floor(place / blocks_per_shard).cast("int").alias("part"))
     totals = (cut.groupBy("old_shard", "block").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
               .orderBy("old_shard", "block").collect())
     total = sum(b["size"] for b in totals)
@@ -131,9 +139,13 @@ def reshard(rows: DataFrame, shards: int, blocks_per_shard: int = 1024) -> tuple
     # at most shards * blocks_per_shard rows
     placed = F.broadcast(rows.sparkSession.createDataFrame(
         plan, "old_shard int, block int, shard int, first_slot long"))
-    within = Window.partitionBy("old_shard", "block").orderBy(*columns)
-    result = (cut.withColumn("place", F.row_number().over(within)).join(placed, ["old_shard", "block"])
-              .select(*columns, "shard", (F.col("first_slot") + F.col("place") - 1).alias("slot"),
+    before_part = Window.partitionBy("old_shard", "block").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (cut.groupBy("old_shard", "block", "part").agg(F.count("*").alias("held"))
+              .select("old_shard", "block", "part", F.coalesce(F.sum("held").over(before_part), F.lit(0)).alias("start")))
+    within = Window.partitionBy("old_shard", "block", "part").orderBy(*columns)
+    result = (cut.withColumn("nth", F.row_number().over(within)).join(starts, ["old_shard", "block", "part"])
+              .join(placed, ["old_shard", "block"])
+              .select(*columns, "shard", (F.col("first_slot") + F.col("start") + F.col("nth") - 1).alias("slot"),
                       (F.col("shard") != F.col("old_shard")).alias("moved")))
     return result, sorted({shard for (old, _), new in moved.items() for shard in (old, new)})
 

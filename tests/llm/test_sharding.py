@@ -3,7 +3,7 @@
 import os
 from collections import Counter
 
-from shoplens.llm.sharding import rewrite_shards
+from shoplens.llm.sharding import reshard, rewrite_shards
 
 
 def test_round_trip_with_null_and_repeated_ids(spark, tmp_path):
@@ -17,3 +17,15 @@ def test_round_trip_with_null_and_repeated_ids(spark, tmp_path):
     assert sorted((r.shard, r.slot) for r in held) == [(s, i) for s in range(4) for i in range(20)]
     assert {name for name in os.listdir(folder) if name.startswith("shard=")} == {"shard=0", "shard=1"}
     assert spark.read.parquet(folder).count() == 40
+
+
+def test_slots_stay_gapless_when_one_shard_dominates(spark):
+    rows = spark.range(5000).selectExpr("id AS doc_id", "CAST(id % 90 AS STRING) AS text", "id % 90 + 1 AS size",
+                                        "CAST(IF(id % 10 = 0, id % 4, 2) AS INT) AS old_shard")
+    placed, _ = reshard(rows, 4, blocks_per_shard=256)
+    slots, sizes = {}, Counter()
+    for r in placed.collect():
+        slots.setdefault(r.shard, []).append(r.slot)
+        sizes[r.shard] += r["size"]
+    assert all(sorted(held) == list(range(len(held))) for held in slots.values())
+    assert sum(map(len, slots.values())) == 5000 and max(sizes.values()) - min(sizes.values()) < max(sizes.values()) / 20

@@ -14,24 +14,40 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     direction, repeats and self-links don't matter.  Returns ``node, root``
     for all nodes that differ from their root.  No links give no rows.
 
-    Alternates two steps until nothing changes: each node hands its smallest
-    neighbour to its larger neighbours, then to its smaller ones.  Chains
-    shorten by a constant factor each time, so the number of passes grows with
-    the logarithm of the longest chain.  Smallest neighbours come from a
-    grouped minimum, which combines before the shuffle, so a node with very
-    many neighbours is no burden for one task.
+    Alternates two steps: each node hands its smallest neighbour to its larger
+    neighbours, then to its smaller ones.  Chains shorten by a constant factor
+    each time, so the number of passes grows with the logarithm of the longest
+    chain.  Components in which all nodes link to the smallest one, and to
+    nothing else, are set aside before each pass, so passes only move the links
+    of those that still change.  Smallest neighbours come from a grouped
+    minimum, which combines before the shuffle, so a node with very many
+    neighbours is no burden for one task.
     """
-    stars = work.store(_oriented(links))
-    before = _signature(stars)
-    while before[0]:
-        hooked = work.store(_smaller_step(_larger_step(stars)))
-        after = _signature(hooked)
-        work.release(stars)
-        stars = hooked
-        if after == before:
+    left = work.store(_oriented(links))
+    found = None
+    while True:
+        centres = _unsettled_centres(left, work)
+        settled = work.store(left.join(centres, "b", "left_anti").select("a", "b"))
+        found = settled if found is None else found.unionByName(settled)
+        if centres.isEmpty():
             break
-        before = after
-    return stars.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        changed = work.store(_smaller_step(_larger_step(left.join(centres, "b", "left_semi").select("a", "b"))))
+        work.release(left)
+        left = changed
+    return found.select(F.col("a").alias("node"), F.col("b").alias("root"))
+
+
+def _unsettled_centres(links: DataFrame, work: Workspace) -> DataFrame:
+    """Every smaller end ``b`` whose links aren't a whole component.
+
+    They are one if ``b`` has no smaller neighbour, and its larger neighbours have no other link.
+    """
+    ends = (links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+            .unionByName(links.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))))
+    joints = work.store(ends.groupBy("node").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+                        .where((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0))).select("node"))
+    below = links.join(joints.withColumnRenamed("node", "a"), "a", "left_semi").select("b")
+    return work.store(below.unionByName(joints.withColumnRenamed("node", "b")).distinct())
 
 
 def _oriented(links: DataFrame) -> DataFrame:
@@ -53,8 +69,3 @@ def _smaller_step(links: DataFrame) -> DataFrame:
     lowest = links.groupBy("a").agg(F.min("b").alias("low"))
     moved = links.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return _oriented(moved.unionByName(lowest.select("a", F.col("low").alias("b"))))
-
-
-def _signature(links: DataFrame) -> tuple[int, int | None]:
-    row = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-    return row[0], row[1]

@@ -389,8 +389,8 @@ WHERE c.city IS NOT NULL GROUP BY c.city ORDER BY revenue DESC NULLS LAST, c.cit
 def _lines_with_shipping_cost(t: ShopTables) -> DataFrame:
     costs = (t.orders.where(F.col("shipping_id").isNotNull()).select("order_id", "shipping_id")
              .join(t.shippings.select("shipping_id", "shipping_cost"), "shipping_id")
-             .select("order_id", "shipping_cost"))
-    return t.order_items.select("order_id", "product_id", "quantity", "unit_price").join(costs, "order_id")
+             .select("order_id", "shipping_cost").repartition(t.order_parts, "order_id"))
+    return t.lines_by_order().select("order_id", "product_id", "quantity", "unit_price").join(costs, "order_id")
 
 
 @report

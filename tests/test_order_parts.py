@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from shoplens.plans import mining
+from shoplens.plans import behaviour, mining
 from shoplens.sources import tables
 from shoplens.sources.tables import ShopTables
 from tests.shop_builder import line, order, write_shop
@@ -26,3 +26,10 @@ def test_pairs_of_products(spark, tmp_path, monkeypatch):
     t = small_parts(spark, tmp_path, monkeypatch)
     assert t.order_parts == 19 and parts_in_use(t.lines_by_order()) > 12
     assert {tuple(r) for r in mining.product_pairs(t).collect()} == {(1, 2, 60), (1, 3, 60), (2, 3, 60)}
+
+
+def test_profit_with_shipment_costs(spark, tmp_path, monkeypatch):
+    t = small_parts(spark, tmp_path, monkeypatch)
+    assert parts_in_use(behaviour._lines_with_shipping_cost(t)) > 12
+    profits = behaviour.top_products_by_allocated_profit(t).collect()
+    assert [tuple(r) for r in profits] == [(3, 300.0), (2, 180.0), (1, 60.0)]

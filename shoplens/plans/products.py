@@ -23,7 +23,7 @@ def product_revenue(t: ShopTables) -> DataFrame:
 
 
 def _pair_units(t: ShopTables) -> DataFrame:
-    return (t.order_items.where(F.col("product_id").isNotNull())
+    return (t.lines_by_order().where(F.col("product_id").isNotNull())
             .groupBy("order_id", "product_id").agg(F.sum("quantity").alias("units")))
 
 

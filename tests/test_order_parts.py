@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from shoplens.plans import behaviour, mining
+from shoplens.plans import behaviour, mining, products
 from shoplens.sources import tables
 from shoplens.sources.tables import ShopTables
 from tests.shop_builder import line, order, write_shop
@@ -33,3 +33,9 @@ def test_profit_with_shipment_costs(spark, tmp_path, monkeypatch):
     assert parts_in_use(behaviour._lines_with_shipping_cost(t)) > 12
     profits = behaviour.top_products_by_allocated_profit(t).collect()
     assert [tuple(r) for r in profits] == [(3, 300.0), (2, 180.0), (1, 60.0)]
+
+
+def test_top_order_products(spark, tmp_path, monkeypatch):
+    t = small_parts(spark, tmp_path, monkeypatch)
+    assert parts_in_use(products._pair_units(t)) > 12
+    assert [tuple(r) for r in products.top_order_products(t, n=2).collect()] == [(3, 0, 3), (3, 1, 3)]

@@ -39,3 +39,9 @@ def test_top_order_products(spark, tmp_path, monkeypatch):
     t = small_parts(spark, tmp_path, monkeypatch)
     assert parts_in_use(products._pair_units(t)) > 12
     assert [tuple(r) for r in products.top_order_products(t, n=2).collect()] == [(3, 0, 3), (3, 1, 3)]
+
+
+def test_top_order_products_with_ties(spark, tmp_path, monkeypatch):
+    t = small_parts(spark, tmp_path, monkeypatch)
+    top = products.top_order_products_with_ties(t, n=2)
+    assert sorted(map(tuple, top.collect())) == [(o, 3, 3, 1) for o in range(60)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import struct
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -13,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-#: Words in each of the two generations that a worker remembers.
+#: Words in each of the two generations that a task remembers.
 REMEMBERED = 600_000
 LONG_WORD = 64
 
@@ -67,8 +68,8 @@ class WordIds(dict):
             if lower != chunk and lower.isalpha():
                 ids = self[lower]
             elif lower == chunk:
-                ids = self._pack(t.id for t in self._model.tokenize(
-                    chunk.encode().decode("latin-1").translate(self._letters)))
+                ids = self._pack([t.id for t in self._model.tokenize(
+                    chunk.encode().decode("latin-1").translate(self._letters))])
             else:
                 ids = self._encode(chunk)
         else:
@@ -84,18 +85,23 @@ class WordIds(dict):
         return self._pack(self._tokenizer.encode(chunk, add_special_tokens=False).ids)
 
     @staticmethod
-    def _pack(ids) -> bytes:
-        return np.fromiter(ids, dtype="<u4").tobytes()
+    def _pack(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         if not self._wordwise:
             return self._encode(text)
         return b"".join(map(self.__getitem__, text.split(" ")))
 
+    def forget(self) -> None:
+        """Drop all words, but not the tokenizer."""
+        self.clear()
+        self._aside = {}
+
 
 @lru_cache(maxsize=1)
 def word_ids(tokenizer: str) -> WordIds:
-    """The worker's own table, which lives on from task to task."""
+    """The worker's own table; its tokenizer lives on from task to task, its words don't."""
     return WordIds(tokenizer)
 
 
@@ -127,8 +133,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id:
     ids_type = docs.schema["doc_id"].dataType.simpleString()
     end = np.array([end_id], dtype="<u4").tobytes()
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids(tokenizer)
+    def sequences(batches: Iterator[pa.RecordBatch], words: WordIds) -> Iterator[pa.RecordBatch]:
         sequence = batch_id = TaskContext.get().partitionId() << 40
         buckets: dict[int, tuple[int, int]] = {}  # the open batch of each length and the ids it has room for
         for batch in batches:
@@ -158,6 +163,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id:
                 ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "batch_id"])
             sequence += count
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = word_ids(tokenizer)
+        try:
+            yield from sequences(batches, words)
+        finally:  # the worker may go on with other work, which needs the memory
+            words.forget()
+
     return docs.select("doc_id", "text").mapInArrow(
         pack, f"doc_id {ids_type}, start long, length long, ids binary, doc_tokens long, "
               "sequence_id long, offset long, batch_id long")

@@ -80,12 +80,13 @@ def rank_within(df: DataFrame, value: str, n: int, out: str) -> DataFrame:
 
     The first ``n`` values come from a distributed top-k.  Rows at or above the
     last of them are kept, ties at the cut included, and join their value's
-    rank, so only ``n`` values are ever ranked in one task.
+    rank, so only ``n`` values are ever ranked in one task.  Rows stay where
+    they are for that join: many share a value, and would meet in one task.
     """
     head = df.select(F.col(value).alias("_value")).orderBy(F.desc_nulls_last("_value")).limit(n)
     ranks = (head.withColumn("_rank", F.rank().over(Window.orderBy(F.desc_nulls_last("_value"))))
              .groupBy("_value").agg(F.min("_rank").alias("_rank")))
-    return (df.join(ranks, F.col(value).eqNullSafe(F.col("_value")))
+    return (df.join(F.broadcast(ranks), F.col(value).eqNullSafe(F.col("_value")))
             .withColumn(out, F.col("_rank")).drop("_value", "_rank"))
 
 

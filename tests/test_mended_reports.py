@@ -25,6 +25,19 @@ def test_ranks_for_any_n_keep_ties(spark):
     assert "TakeOrderedAndProject" in plan or "GlobalLimit" in plan
 
 
+def test_ranking_never_gathers_rows_of_one_value(spark):
+    rows = spark.range(5000).selectExpr("id", "id % 3 AS v")
+    most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        top = rank_within(rows, "v", 5, "rank")
+        plan = top._jdf.queryExecution().executedPlan().toString()
+        assert top.count() == 1666
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+    assert "SortMergeJoin" not in plan and "hashpartitioning(coalesce(v" not in plan
+
+
 def test_line_ends_make_texts_unreadable(spark, tmp_path):
     shop = write_shop(spark, str(tmp_path), shop_orders=[order(1, 1, "01-01-2025\n"), order(2, 1, "1/2/2025")],
                       order_items=[line(1, 1, 1, 1, "12.50\n"), line(2, 1, 1, 1, "12.50")],
